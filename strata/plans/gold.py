@@ -17,6 +17,7 @@ reseller on a fiftieth) across tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,11 +120,13 @@ def build_fact_sales(
     dim_products: DataFrame,
     version: str = "latest",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cleansed order lines with surrogate keys; one row per order line.
 
     ``version="latest"`` takes the latest version of the product number;
-    ``version="as_of"`` takes the version valid on the order date.
+    ``version="as_of"`` takes the version valid on the order date.  Columns
+    of the order line listed in ``keep`` are carried after the fact columns.
     """
     keyed = lookup_value(
         sales, customer_lookup(dim_customers), integer_text("sls_cust_id"), "customer_id", "customer_key", max_broadcast_rows
@@ -151,6 +154,7 @@ def build_fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *keep,
     )
 
 
@@ -169,18 +173,24 @@ class Star:
         return self.fact_sales.join(products, "product_key", "left").join(customers, "customer_key", "left")
 
 
-def build_star(silver_tables: dict[str, DataFrame], version: str = "latest") -> Star:
+def build_star(silver_tables: dict[str, DataFrame], version: str = "latest", keep: Sequence[str] = ()) -> Star:
     """Dimensions and fact from the six silver tables (customers not yet purged)."""
     customers = silver.purge_null_ids(silver_tables["crm_cust_info"])
     dim_c = build_dim_customers(customers, silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"])
     dim_p = build_dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
-    fact = build_fact_sales(silver_tables["crm_sales_details"], dim_c, dim_p, version)
+    fact = build_fact_sales(silver_tables["crm_sales_details"], dim_c, dim_p, version, keep=keep)
     return Star(dim_c, dim_p, fact)
 
 
-def star_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF, version: str = "latest") -> Star:
+def star_from_raw(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = silver.DEFAULT_AS_OF,
+    version: str = "latest",
+    keep: Sequence[str] = (),
+) -> Star:
     ensure_adaptive(spark)
-    return build_star(silver.cleanse_all(read_all_raw(spark, source_dir), as_of), version)
+    return build_star(silver.cleanse_all(read_all_raw(spark, source_dir), as_of), version, keep)
 
 
 # Jobs over a folder of raw tables.
