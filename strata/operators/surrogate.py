@@ -23,7 +23,8 @@ _POSITION_MASK = (1 << 33) - 1
 
 
 def _asc(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
+    """Column names sort ascending with NULLs first; Columns keep their given order."""
+    return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
 def with_surrogate_key(

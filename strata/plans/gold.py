@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import prefer
 from strata.functions.keys import integer_text, norm_key
 from strata.operators.intervals import elementary_intervals
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS, enrich, ensure_adaptive, lookup_value
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS, enrich, ensure_adaptive, lookup_value, sized
 from strata.operators.surrogate import with_surrogate_key
 from strata.plans import silver
 from strata.plans.sqlref import with_ctes
@@ -166,11 +166,31 @@ class Star:
     dim_products: DataFrame
     fact_sales: DataFrame
 
-    def joined(self) -> DataFrame:
-        """Fact rows left-joined to both dimensions on their surrogate keys."""
-        products = self.dim_products.drop("prd_start_dt", "prd_end_dt")
-        customers = self.dim_customers
-        return self.fact_sales.join(products, "product_key", "left").join(customers, "customer_key", "left")
+    def joined(
+        self,
+        product_columns: Sequence[str] | None = None,
+        customer_columns: Sequence[str] | None = None,
+        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    ) -> DataFrame:
+        """Fact rows left-joined to both dimensions on their surrogate keys.
+
+        Only the listed dimension columns are joined (default: all published
+        ones); an empty list skips that dimension.  Surrogate keys are unique,
+        so the row count stays that of the fact.  Each dimension side is
+        broadcast only when its checked size allows.
+        """
+        if product_columns is None:
+            product_columns = [c for c in column_names(DIM_PRODUCTS) if c != "product_key"]
+        if customer_columns is None:
+            customer_columns = [c for c in column_names(DIM_CUSTOMERS) if c != "customer_key"]
+        out = self.fact_sales
+        if product_columns:
+            dim = sized(self.dim_products.select("product_key", *product_columns), max_broadcast_rows)
+            out = out.join(dim, "product_key", "left")
+        if customer_columns:
+            dim = sized(self.dim_customers.select("customer_key", *customer_columns), max_broadcast_rows)
+            out = out.join(dim, "customer_key", "left")
+        return out
 
 
 def build_star(silver_tables: dict[str, DataFrame], version: str = "latest", keep: Sequence[str] = ()) -> Star:
