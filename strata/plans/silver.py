@@ -87,12 +87,14 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse integer dates and repair amount and price; no row is dropped.
 
     Amount and price are computed in the same projection from raw values.
+    Columns in ``keep`` are carried first.
     """
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
