@@ -57,18 +57,24 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._log: list[dict] | None = None
 
     # Log.
 
     def log(self) -> list[dict]:
-        """All commit records, oldest first (a small metadata table)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: (r["commit_id"], r["layer"], r["table_name"]))
+        """All commit records, oldest first (a small metadata table).
+
+        Read once per store object and kept up to date by ``commit``.
+        """
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._log = sorted((r.asDict() for r in rows), key=lambda r: (r["commit_id"], r["layer"], r["table_name"]))
+        return list(self._log)
 
     def _next_commit_id(self) -> int:
         return max((r["commit_id"] for r in self.log()), default=0) + 1
@@ -83,6 +89,7 @@ class TableStore:
             (commit_id, now, s.layer, s.table_name, s.mode, s.path, s.rows, list(s.sources), note) for s in staged
         ]
         self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log = self.log() + [dict(zip(LOG_SCHEMA.names, rec)) for rec in records]
         return commit_id
 
     # Versions.
