@@ -330,8 +330,8 @@ def sql_first_delivery_rows(feed: str) -> str:
     schema = RAW_TABLES[FEEDS[feed]]
     typed = ", ".join(f"{_sql_typed(i, f)} AS {f.name}" for i, f in enumerate(schema.fields, start=1))
     return f"""
-SELECT file_name, file_date, line_no, {", ".join(column_names(schema))} FROM (
-  SELECT d.file_name, d.file_date, d.line_no, {typed}, {_sql_reason(schema)} AS reason
+SELECT file_name, file_date, line_no, received_at, {", ".join(column_names(schema))} FROM (
+  SELECT d.file_name, d.file_date, d.line_no, d.received_at, {typed}, {_sql_reason(schema)} AS reason
   FROM ({_SQL_DATA_LINES}) d
   JOIN (SELECT file_name, min(received_at) AS first_received FROM feed_lines GROUP BY file_name) f
     ON f.file_name = d.file_name AND f.first_received = d.received_at
