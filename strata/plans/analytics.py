@@ -459,10 +459,9 @@ ORDER_BASKET_PAIRS_SQL = with_ctes({
     "baskets": "SELECT count(DISTINCT o) AS n FROM items",
 }, """
 SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders,
-       count(*) / max(baskets.n) AS support, count(*) / max(per_product.n) AS confidence
+       count(*) / (SELECT n FROM baskets) AS support, count(*) / max(per_product.n) AS confidence
 FROM items a JOIN items b ON a.o = b.o AND a.p < b.p
 JOIN per_product ON per_product.p = a.p
-CROSS JOIN baskets
 GROUP BY a.p, b.p HAVING count(*) >= 20
 """)
 

@@ -34,6 +34,13 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 @dataclass
@@ -83,30 +90,27 @@ def load_feed(store: TableStore, lines: DataFrame, feed: str, max_errors: int) -
     observed = split.observe(
         obs, F.count_if(F.col("_accepted")).alias("rows"), F.count_if(~F.col("_accepted")).alias("rejected")
     )
-    # One pass: accepted lines keep the table's columns, rejected ones the quarantine's.
+    # One pass: accepted lines fill the table's columns, rejected ones the
+    # quarantine's; each sub-folder then becomes a version as written.
     wide = observed.select(
         *[F.when(F.col("_accepted"), F.col(c)).alias(c) for c in column_names(schema)],
-        *[F.when(~F.col("_accepted"), F.col(c)).alias(f"q_{c}") for c in QUARANTINE_COLUMNS],
+        *[F.when(~F.col("_accepted"), F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
         "_accepted",
     )
     wide.write.partitionBy("_accepted").parquet(staging)
     counts = obs.get
     rows, rejected = int(counts.get("rows", 0)), int(counts.get("rejected", 0))
     staged = []
-    q_path = f"{staging}/_accepted=false"
     if rejected:
-        q = store.spark.read.parquet(q_path).select(*[F.col(f"q_{c}").alias(c) for c in QUARANTINE_COLUMNS])
-        staged.append(store.stage(q, "quarantine", feed))
+        staged.append(Staged("quarantine", feed, f"{staging}/_accepted=false", rejected, schema_json=QUARANTINE_SCHEMA.json()))
     if rejected > max_errors:
         store.commit(staged, f"bronze {feed}: rejected")
         return FeedResult(feed, "failed", None, rejected, time.monotonic() - start,
                           f"{rejected} rejected lines exceed the limit of {max_errors}")
     if rows:
-        ok_path = f"{staging}/_accepted=true"
-        data = store.spark.read.parquet(ok_path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        staged.append(Staged("bronze", table, f"{staging}/_accepted=true", rows, schema_json=schema.json()))
     else:
-        data = store.spark.createDataFrame([], schema)
-    staged.append(store.stage(data, "bronze", table))
+        staged.append(store.stage(store.spark.createDataFrame([], schema), "bronze", table))
     store.commit(staged, f"bronze {feed}")
     return FeedResult(feed, "ok", rows, rejected, time.monotonic() - start)
 

@@ -215,12 +215,17 @@ def star_from_raw(
 
 # Jobs over a folder of raw tables.
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_customers(star_from_raw(spark, source_dir).dim_customers)
+def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
+    ensure_adaptive(spark)
+    customers = silver.purge_null_ids(silver.silver_customers(spark, source_dir))
+    demographics = silver.silver_demographics(spark, source_dir, as_of)
+    return publish_customers(build_dim_customers(customers, demographics, silver.silver_locations(spark, source_dir)))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_products(star_from_raw(spark, source_dir).dim_products)
+    ensure_adaptive(spark)
+    products = silver.silver_products(spark, source_dir)
+    return publish_products(build_dim_products(products, silver.silver_categories(spark, source_dir)))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:

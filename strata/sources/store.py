@@ -18,6 +18,7 @@ them.  It assumes one writer at a time per store.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("sources", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
+    T.StructField("schema_json", T.StringType()),
 ])
 
 
@@ -48,6 +50,7 @@ class Staged:
     rows: int
     mode: str = "replace"
     sources: tuple[str, ...] = ()
+    schema_json: str | None = None
 
 
 class TableStore:
@@ -86,7 +89,8 @@ class TableStore:
         commit_id = self._next_commit_id()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         records = [
-            (commit_id, now, s.layer, s.table_name, s.mode, s.path, s.rows, list(s.sources), note) for s in staged
+            (commit_id, now, s.layer, s.table_name, s.mode, s.path, s.rows, list(s.sources), note, s.schema_json)
+            for s in staged
         ]
         self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log = self.log() + [dict(zip(LOG_SCHEMA.names, rec)) for rec in records]
@@ -130,14 +134,23 @@ class TableStore:
         return bool(self.paths(layer, table_name))
 
     def read(self, layer: str, table_name: str, schema: T.StructType | None = None, upto: int | None = None) -> DataFrame:
-        """The table as of the newest commit (or commit ``upto``)."""
-        paths = self.paths(layer, table_name, upto)
+        """The table as of the newest commit (or commit ``upto``).
+
+        Without ``schema``, the columns recorded with the version are used
+        when there are any (a version folder may hold extra columns that are
+        not part of the table).
+        """
+        entries = self._entries(layer, table_name, upto)
+        if schema is None and entries and entries[-1].get("schema_json"):
+            schema = T.StructType.fromJson(json.loads(entries[-1]["schema_json"]))
+        paths = [e["path"] for e in entries]
         if not paths:
             if schema is None:
                 raise KeyError(f"{layer}.{table_name} has no committed version")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def loaded_sources(self, layer: str, table_name: str) -> set[str]:
         """Source files recorded by committed batches of the table."""
@@ -155,7 +168,10 @@ class TableStore:
         for layer, name in tables:
             entries = self._entries(layer, name, commit_id)
             for i, e in enumerate(entries):
-                staged.append(Staged(layer, name, e["path"], e["rows"], "replace" if i == 0 else "append", tuple(e["sources"] or ())))
+                staged.append(Staged(
+                    layer, name, e["path"], e["rows"], "replace" if i == 0 else "append",
+                    tuple(e["sources"] or ()), e.get("schema_json"),
+                ))
         return self.commit(staged, note)
 
     def publish_views(self, tables: list[tuple[str, str]]) -> list[str]:

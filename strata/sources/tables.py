@@ -24,14 +24,33 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that carry the volume: their per-row work should use the whole cluster.
+LARGE_TABLES = frozenset({"crm_sales_details", "feed_lines"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input arrives in too few splits.
+
+    A table stored as a few large unsplittable files is read by a few tasks,
+    which would then do all row-level work alone.  Only in that case are the
+    rows redistributed, round robin, to the session's default parallelism;
+    round robin references no column, so the scan below still reads only the
+    columns a job uses.  An input already split at least that finely is left
+    as it is, so a large table on a cluster pays nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of the six raw tables, conformed to its declared schema."""
-    return conform(spark.read.parquet(table_path(source_dir, name)), RAW_TABLES[name])
+    df = conform(spark.read.parquet(table_path(source_dir, name)), RAW_TABLES[name])
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw CSV drop zone: one row per delivered line."""
-    return conform(spark.read.parquet(table_path(source_dir, "feed_lines")), FEED_LINES)
+    return spread(conform(spark.read.parquet(table_path(source_dir, "feed_lines")), FEED_LINES))
 
 
 def read_all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

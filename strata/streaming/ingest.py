@@ -293,11 +293,11 @@ STREAM_LATE_SALES_SQL = with_ctes(
     {"delivered": sql_first_delivery_rows("sales_details")},
     """
 SELECT file_name, line_no, sls_ord_num, order_date, received_at, delay_days FROM (
-  SELECT file_name, line_no, sls_ord_num, received_at,
-         CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8
-              THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date
-  FROM delivered) d
-CROSS JOIN LATERAL (SELECT CAST(CAST(timezone('UTC', d.received_at) AS DATE) - d.order_date AS INTEGER) AS delay_days) x
+  SELECT *, CAST(CAST(timezone('UTC', received_at) AS DATE) - order_date AS INTEGER) AS delay_days FROM (
+    SELECT file_name, line_no, sls_ord_num, received_at,
+           CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8
+                THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date
+    FROM delivered) d) x
 WHERE order_date IS NOT NULL AND delay_days > 30
 """,
 )

@@ -12,8 +12,8 @@ from strata.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DETAILS, ERP_C
 
 D = dt.date
 
+# Made-up order-line amounts for the test: amount, quantity, price -> amount out, price out.
 AMOUNT_CASES = [
-    # amount, quantity, price -> amount out, price out
     (50.0, 2, 25.0, 50.0, 25.0),
     (None, 2, 25.0, 50.0, 25.0),
     (0.0, 2, 25.0, 50.0, 25.0),
@@ -71,6 +71,8 @@ def test_prefix_key_split_and_integer_text(spark):
 
 
 def _tiny(spark):
+    # A made-up miniature warehouse: padded names, code variants, a NULL id, repeated ids,
+    # an open and a closed product version, a sale with no matching product.
     customers = spark.createDataFrame([
         (10, "CU10", " Ana", "Roy ", "s", None, D(2024, 1, 1)),
         (10, "CU10", "Ana ", " Roy", "m ", None, D(2024, 3, 1)),
