@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from strata.operators.joins import ensure_adaptive
 from strata.plans import gold, silver
 from strata.plans.sqlref import with_ctes
-from strata.schemas import AUDIT_COLUMN, RAW_TABLES, SILVER_TABLES, column_names
+from strata.schemas import AUDIT_COLUMN, RAW_TABLES, SILVER_TABLES, TEXT_LIMIT, column_names
 from strata.sources.store import TableStore, run_root
 from strata.sources.tables import read_all_raw
 
@@ -88,7 +88,8 @@ def load_silver(
     results = []
     for name in RAW_TABLES:
         try:
-            staged = store.write(with_audit(cleansed[name], loaded_at), "silver", name, note)
+            schema = T.StructType([*SILVER_TABLES[name].fields, T.StructField(AUDIT_COLUMN, T.TimestampNTZType())])
+            staged = store.write(with_audit(cleansed[name], loaded_at), "silver", name, note, schema, TEXT_LIMIT)
             results.append(TableResult("silver", name, "ok", staged.rows))
         except Exception as exc:
             results.append(TableResult("silver", name, "failed", None, str(exc)[:500]))

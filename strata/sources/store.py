@@ -98,17 +98,41 @@ class TableStore:
 
     # Versions.
 
-    def stage(self, df: DataFrame, layer: str, table_name: str, mode: str = "replace", sources: tuple[str, ...] = ()) -> Staged:
-        """Write ``df`` to a fresh folder, counting rows during the write."""
+    def stage(
+        self,
+        df: DataFrame,
+        layer: str,
+        table_name: str,
+        mode: str = "replace",
+        sources: tuple[str, ...] = (),
+        schema: T.StructType | None = None,
+        text_limit: int | None = None,
+    ) -> Staged:
+        """Write ``df`` to a fresh folder, counting rows during the write.
+
+        With ``schema``, the rows are conformed to it first (column order and
+        types, see ``conform_for_write``) and the schema is recorded with the
+        version.
+        """
+        if schema is not None:
+            df = conform_for_write(df, schema, text_limit)
         path = f"{self.root}/{layer}/{table_name}/v-{uuid.uuid4().hex}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(obs.get.get("rows", 0))
-        return Staged(layer, table_name, path, rows, mode, tuple(sources))
-
-    def write(self, df: DataFrame, layer: str, table_name: str, note: str = "") -> Staged:
+        return Staged(layer, table_name, path, rows, mode, tuple(sources), schema.json() if schema is not None else None)
+
+    def write(
+        self,
+        df: DataFrame,
+        layer: str,
+        table_name: str,
+        note: str = "",
+        schema: T.StructType | None = None,
+        text_limit: int | None = None,
+    ) -> Staged:
         """Replace a table: stage, then commit."""
-        staged = self.stage(df, layer, table_name)
+        staged = self.stage(df, layer, table_name, schema=schema, text_limit=text_limit)
         self.commit([staged], note)
         return staged
 
@@ -184,6 +208,27 @@ class TableStore:
         return names
 
 
+def conform_for_write(df: DataFrame, schema: T.StructType, text_limit: int | None = None) -> DataFrame:
+    """Rows in the declared column order and types; over-long text fails the write.
+
+    ``DataFrame.to`` reorders and up-casts columns and refuses missing or
+    incompatible ones.  With ``text_limit``, a text value longer than the
+    limit raises during the write, so the table's previous version stays.
+    """
+    out = df.to(schema)
+    if text_limit is None:
+        return out
+    checked = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            too_long = F.length(c) > F.lit(text_limit)
+            message = F.lit(f"{f.name} exceeds {text_limit} characters")
+            c = F.when(too_long, F.raise_error(message).cast("string")).otherwise(c)
+        checked.append(c.alias(f.name))
+    return out.select(*checked)
+
+
 def run_root(spark: SparkSession, name: str) -> str:
     """A fresh store folder for one run of a job, under the shared warehouse folder.
 

@@ -133,3 +133,27 @@ def test_customer_history_closes_previous_versions(spark, small):
     assert current.where("count != 1").count() == 0
     open_but_old = history.where("NOT is_current AND valid_to IS NULL AND valid_from IS NOT NULL")
     assert open_but_old.count() == 0
+
+
+def test_over_long_text_fails_that_table_only(spark, small):
+    store = fresh_store(spark)
+    raw = read_all_raw(spark, small)
+    refresh.load_silver(store, raw, silver.DEFAULT_AS_OF, dt.datetime(2026, 1, 1))
+    before = store.read("silver", "erp_loc_a101").count()
+    # A made-up over-long country name, to break the 50-character limit of one table.
+    raw["erp_loc_a101"] = raw["erp_loc_a101"].withColumn("cntry", F.lit("X" * 51))
+    results = {r.table_name: r.status for r in refresh.load_silver(store, raw, silver.DEFAULT_AS_OF, dt.datetime(2026, 1, 2))}
+    assert results["erp_loc_a101"] == "failed"
+    assert all(status == "ok" for name, status in results.items() if name != "erp_loc_a101")
+    assert store.read("silver", "erp_loc_a101").count() == before
+
+
+def test_quality_report_is_stored_with_run_time(spark, small):
+    from strata.plans import quality
+    store = fresh_store(spark)
+    raw = read_all_raw(spark, small)
+    for day in (1, 2):
+        quality.store_quality_report(store, raw, silver.DEFAULT_AS_OF, dt.datetime(2026, 1, day))
+    stored = store.read("quality", "quality_report")
+    assert {r[0] for r in stored.select("run_at").distinct().collect()} == {dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)}
+    assert stored.count() == 2 * quality.quality_report(spark, small).count()
