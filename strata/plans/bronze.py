@@ -115,25 +115,84 @@ def load_feed(store: TableStore, lines: DataFrame, feed: str, max_errors: int) -
     return FeedResult(feed, "ok", rows, rejected, time.monotonic() - start)
 
 
+def bind_all_feeds(lines: DataFrame) -> DataFrame:
+    """Data lines of every feed in one projection: each typed column is filled
+    for the rows of the feed that owns it, next to the quarantine columns.
+
+    Columns shared by two feeds (the ERP ``cid``) have the same type in both.
+    """
+    d = fl.data_lines(lines.where(F.col("feed").isin(list(FEEDS))))
+    owners: dict[str, list[tuple[str, int, T.DataType]]] = {}
+    for feed, table in FEEDS.items():
+        for i, f in enumerate(RAW_TABLES[table].fields):
+            owners.setdefault(f.name, []).append((feed, i, f.dataType))
+    typed = []
+    for name, places in owners.items():
+        expr = None
+        for feed, i, dtype in places:
+            value = fl.typed_value(F.try_element_at(F.col("fields"), F.lit(i + 1)), dtype)
+            cond = F.col("feed") == F.lit(feed)
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        typed.append(expr.alias(name))
+    return d.select("feed", *QUARANTINE_COLUMNS[:-1], *typed, fl.reject_reason().alias("reason"))
+
+
 def load_bronze(store: TableStore, lines: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS) -> list[FeedResult]:
     """Refresh the six raw tables from their newest deliveries, in feed order.
 
-    Stops at the first failing feed; later feeds are reported ``skipped`` and
-    keep their previous tables.
+    All feeds are bound in one pass over the chosen lines and written once,
+    split by feed and by accepted or rejected; accepted and rejected counts
+    per feed are observed during that write.  Feeds are then committed in
+    order until the first one whose rejects exceed ``max_errors``; it and
+    the later feeds keep their previous tables.
     """
+    start = time.monotonic()
     snapshot = lines_of(lines, newest_snapshot(lines))
+    bound = bind_all_feeds(snapshot).withColumn("_accepted", F.col("reason").isNull())
+    obs = Observation(f"bind_{uuid.uuid4().hex}")
+    metrics = []
+    for feed in FEEDS:
+        mine = F.col("feed") == F.lit(feed)
+        metrics += [F.count_if(mine & F.col("_accepted")).alias(f"{feed}|rows"), F.count_if(mine & ~F.col("_accepted")).alias(f"{feed}|rejected")]
+    staging = f"{store.root}/_staging/bronze/{uuid.uuid4().hex}"
+    table_columns = [c for c in bound.columns if c not in ("feed", "_accepted", *QUARANTINE_COLUMNS)]
+    try:
+        bound.observe(obs, *metrics).select(
+            "feed",
+            *[F.when(F.col("_accepted"), F.col(c)).alias(c) for c in table_columns],
+            *[F.when(~F.col("_accepted"), F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
+            "_accepted",
+        ).write.partitionBy("feed", "_accepted").parquet(staging)
+        counts = obs.get
+    except Exception as exc:
+        feeds = list(FEEDS)
+        return [FeedResult(feeds[0], "failed", None, None, time.monotonic() - start, str(exc)[:500])] + [
+            FeedResult(f, "skipped", None, None) for f in feeds[1:]
+        ]
     results: list[FeedResult] = []
     failed = False
-    for feed in FEEDS:
+    for feed, table in FEEDS.items():
         if failed:
             results.append(FeedResult(feed, "skipped", None, None))
             continue
-        try:
-            result = load_feed(store, snapshot, feed, max_errors)
-        except Exception as exc:
-            result = FeedResult(feed, "failed", None, None, error=str(exc)[:500])
-        results.append(result)
-        failed = result.status == "failed"
+        schema = RAW_TABLES[table]
+        rows, rejected = int(counts.get(f"{feed}|rows", 0)), int(counts.get(f"{feed}|rejected", 0))
+        folder = f"{staging}/feed={feed}"
+        staged = []
+        if rejected:
+            staged.append(Staged("quarantine", feed, f"{folder}/_accepted=false", rejected, schema_json=QUARANTINE_SCHEMA.json()))
+        if rejected > max_errors:
+            store.commit(staged, f"bronze {feed}: rejected")
+            results.append(FeedResult(feed, "failed", None, rejected, time.monotonic() - start,
+                                      f"{rejected} rejected lines exceed the limit of {max_errors}"))
+            failed = True
+            continue
+        if rows:
+            staged.append(Staged("bronze", table, f"{folder}/_accepted=true", rows, schema_json=schema.json()))
+        else:
+            staged.append(store.stage(store.spark.createDataFrame([], schema), "bronze", table))
+        store.commit(staged, f"bronze {feed}")
+        results.append(FeedResult(feed, "ok", rows, rejected, time.monotonic() - start))
     return results
 
 

@@ -31,6 +31,7 @@ from strata.operators.surrogate import with_surrogate_key
 from strata.plans import silver
 from strata.plans.sqlref import with_ctes
 from strata.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, column_names
+from strata.session import run_concurrently
 from strata.sources.tables import read_all_raw
 
 DIM_CUSTOMER_ORDER = ["customer_id", "customer_number", "first_name", "country", "marital_status", "gender", "birthdate", "create_date"]
@@ -196,8 +197,14 @@ class Star:
 def build_star(silver_tables: dict[str, DataFrame], version: str = "latest", keep: Sequence[str] = ()) -> Star:
     """Dimensions and fact from the six silver tables (customers not yet purged)."""
     customers = silver.purge_null_ids(silver_tables["crm_cust_info"])
-    dim_c = build_dim_customers(customers, silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"])
-    dim_p = build_dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
+    dims = run_concurrently({
+        "customers": lambda: build_dim_customers(customers, silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]),
+        "products": lambda: build_dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"]),
+    })
+    for built in dims.values():
+        if isinstance(built, Exception):
+            raise built
+    dim_c, dim_p = dims["customers"], dims["products"]
     fact = build_fact_sales(silver_tables["crm_sales_details"], dim_c, dim_p, version, keep=keep)
     return Star(dim_c, dim_p, fact)
 

@@ -24,6 +24,7 @@ from strata.operators.joins import ensure_adaptive
 from strata.plans import gold, silver
 from strata.plans.sqlref import with_ctes
 from strata.schemas import AUDIT_COLUMN, RAW_TABLES, SILVER_TABLES, TEXT_LIMIT, column_names
+from strata.session import run_concurrently
 from strata.sources.store import TableStore, run_root
 from strata.sources.tables import read_all_raw
 
@@ -82,18 +83,27 @@ def publish_views(store: TableStore, tables: list[tuple[str, str]]) -> list[str]
 def load_silver(
     store: TableStore, raw: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime, note: str = "silver"
 ) -> list[TableResult]:
-    """Write the six cleansed tables; customers without id are purged first."""
+    """Write the six cleansed tables; customers without id are purged first.
+
+    The six writes are independent Spark jobs submitted together, so small
+    tables do not wait for large ones.  Tables whose write succeeded are
+    committed together; a failed one is reported and keeps its previous
+    version.
+    """
     cleansed = silver.cleanse_all(raw, as_of)
     cleansed["crm_cust_info"] = silver.purge_null_ids(cleansed["crm_cust_info"])
-    results = []
-    for name in RAW_TABLES:
-        try:
-            schema = T.StructType([*SILVER_TABLES[name].fields, T.StructField(AUDIT_COLUMN, T.TimestampNTZType())])
-            staged = store.write(with_audit(cleansed[name], loaded_at), "silver", name, note, schema, TEXT_LIMIT)
-            results.append(TableResult("silver", name, "ok", staged.rows))
-        except Exception as exc:
-            results.append(TableResult("silver", name, "failed", None, str(exc)[:500]))
-    return results
+
+    def stage(name: str):
+        schema = T.StructType([*SILVER_TABLES[name].fields, T.StructField(AUDIT_COLUMN, T.TimestampNTZType())])
+        return store.stage(with_audit(cleansed[name], loaded_at), "silver", name, schema=schema, text_limit=TEXT_LIMIT)
+
+    outcomes = run_concurrently({name: (lambda n=name: stage(n)) for name in RAW_TABLES})
+    store.commit([o for o in outcomes.values() if not isinstance(o, Exception)], note)
+    return [
+        TableResult("silver", name, "failed", None, str(o)[:500]) if isinstance(o, Exception)
+        else TableResult("silver", name, "ok", o.rows)
+        for name, o in outcomes.items()
+    ]
 
 
 def silver_tables(store: TableStore) -> dict[str, DataFrame]:
@@ -122,7 +132,11 @@ def refresh_warehouse(
         "dim_products": gold.publish_products(star.dim_products),
         "fact_sales": star.fact_sales,
     }
-    staged = [store.stage(frames[name], "gold", name) for name in GOLD_NAMES]
+    outcomes = run_concurrently({name: (lambda n=name: store.stage(frames[n], "gold", n)) for name in GOLD_NAMES})
+    errors = [o for o in outcomes.values() if isinstance(o, Exception)]
+    if errors:
+        raise errors[0]
+    staged = [outcomes[name] for name in GOLD_NAMES]
     store.commit(staged, run)
     publish_views(store, [("silver", n) for n in RAW_TABLES] + [("gold", n) for n in GOLD_NAMES])
     return results + [TableResult("gold", s.table_name, "ok", s.rows) for s in staged]

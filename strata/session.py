@@ -8,6 +8,8 @@ folder a cluster names); folders for stored tables come from the caller.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from threads; each result or its exception, by name.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent jobs do not wait for each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    out: dict[str, object] = {}
+    for name, future in futures.items():
+        try:
+            out[name] = future.result()
+        except Exception as exc:
+            out[name] = exc
+    return out
