@@ -248,7 +248,7 @@ def store_quality_report(
     store, raw: dict[str, DataFrame], as_of: dt.date, run_at: dt.datetime, lo: int = DATE_LO, hi: int = DATE_HI
 ):
     """Append this run's violation counts, stamped with ``run_at``, to the stored report."""
-    report = quality_summary(raw, as_of, lo, hi).withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+    report = quality_summary(raw, as_of, lo, hi).withColumn("run_at", F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz"))
     return store.append(report, "quality", "quality_report", (), f"quality report {run_at.isoformat()}")
 
 

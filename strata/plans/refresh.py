@@ -58,7 +58,7 @@ class TableResult:
 
 def with_audit(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Add the load time as ``dwh_create_date`` (timestamp without time zone)."""
-    return df.withColumn(AUDIT_COLUMN, F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn(AUDIT_COLUMN, F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def ensure_namespaces(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> None:
