@@ -24,6 +24,7 @@ from strata.operators.joins import ensure_adaptive, sized
 from strata.operators.ranking import with_ntile
 from strata.plans import gold, silver
 from strata.plans.sqlref import with_ctes
+from strata.session import checkpoint_dir, run_concurrently
 from strata.sources.tables import read_raw
 
 DEFAULT_TOP_K = 5
@@ -104,13 +105,28 @@ def rfm_base(star: gold.Star, as_of: dt.date) -> DataFrame:
 
 
 def rfm(star: gold.Star, as_of: dt.date, buckets: int = 5) -> DataFrame:
-    base = rfm_base(star, as_of)
+    """Quintile scores; the three rankings are independent and run side by side."""
+    checkpoint_dir(star.fact_sales.sparkSession)
+    base = rfm_base(star, as_of).checkpoint(eager=True)
     total = base.count()
     key = F.col("customer_key").asc()
-    scored = with_ntile(base, "r_score", [F.col("recency_days").desc(), key], buckets, total)
-    scored = with_ntile(scored, "f_score", [F.col("frequency").asc(), key], buckets, total)
-    scored = with_ntile(scored, "m_score", [F.col("monetary").asc(), key], buckets, total)
-    return scored.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    orders = {
+        "r_score": [F.col("recency_days").desc(), key],
+        "f_score": [F.col("frequency").asc(), key],
+        "m_score": [F.col("monetary").asc(), key],
+    }
+    scored = run_concurrently({
+        name: (lambda n=name: with_ntile(base.select("customer_key", *[c for c in base.columns if c != "customer_key"]), n, orders[n], buckets, total)
+               .select("customer_key", n))
+        for name in orders
+    })
+    for s in scored.values():
+        if isinstance(s, Exception):
+            raise s
+    out = base
+    for name in orders:
+        out = out.join(scored[name], "customer_key")
+    return out.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 def retention(star: gold.Star) -> DataFrame:
@@ -237,7 +253,8 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS)
     fewer than ``min_orders`` baskets are dropped before pairs are formed;
     pairs are then formed only among each basket's frequent products.
     """
-    items = basket_items(silver_sales)
+    checkpoint_dir(silver_sales.sparkSession)
+    items = basket_items(silver_sales).checkpoint(eager=True)
     per_product = items.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
     baskets = items.select("order").distinct().count()
     frequent = per_product.where(F.col("_n") >= min_orders).select("product")
