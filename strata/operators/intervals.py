@@ -8,9 +8,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_dir, shuffle_partitions
+
+
+_POSITION_MASK = (1 << 33) - 1
+
+
+def next_in_group(
+    df: DataFrame,
+    keys: Sequence[Column],
+    order_by: Sequence[str],
+    value: str,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same group, in ``order_by`` order.
+
+    Same result as ``lead(value)`` over a window partitioned by ``keys`` and
+    ordered by ``order_by`` (ascending, NULLs first; NULL keys form one
+    group), without sending a whole group to one task: rows are
+    range-partitioned on (group, order), so a group holding a third of all
+    rows spans many partitions; the next row is taken inside each partition,
+    and the last row of a partition takes the first row of the next
+    non-empty partition when it belongs to the same group.  That boundary
+    table has one row per partition and is broadcast.  The partitioned rows
+    are checkpointed, because range bounds come from a sample.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_partitions or shuffle_partitions(spark)
+    order = [F.col("_g").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_by]]
+    source = df.withColumn("_g", F.struct(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            source.repartitionByRange(n, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
+    inside = Window.partitionBy("_part", "_g").orderBy("_pos")
+    local = tagged.withColumn("_next", F.lead(F.col(value)).over(inside)).withColumn(
+        "_last", F.lead(F.lit(1)).over(inside).isNull()
+    )
+    firsts = tagged.groupBy("_part").agg(F.min(F.struct("_pos", "_g", F.col(value).alias("_v"))).alias("_first"))
+    heads = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_succ"))
+    joined = local.join(F.broadcast(heads), "_part", "left")
+    successor = F.when(F.col("_succ").getField("_g").eqNullSafe(F.col("_g")), F.col("_succ").getField("_v"))
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.when(F.col("_last"), successor).otherwise(F.col("_next")).alias(out),
+    )
+
 
 def close_intervals(
     df: DataFrame,
@@ -24,10 +79,12 @@ def close_intervals(
     Versions are grouped by the ``partition_by`` expressions and ordered by
     ``order_by`` ascending with NULLs first; the last version of a group, or
     one whose successor has a NULL start, gets a NULL end.  An existing
-    ``end`` column is replaced.
+    ``end`` column is replaced.  A group with very many versions is split
+    over tasks (see ``next_in_group``).
     """
-    w = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    base = df.drop(end) if end in df.columns else df
+    with_next = next_in_group(base, partition_by, order_by, start, "_next_start")
+    return with_next.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 
 def elementary_intervals(

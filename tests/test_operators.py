@@ -110,3 +110,18 @@ def test_weighted_median_is_exact(spark, rows):
     got = {r.g: r.median for r in weighted_median(df, ["g"], "v", "w").collect()}
     for g in {r[0] for r in rows}:
         assert got[g] == statistics.median([v for k, v in rows if k == g])
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from(["h", "h", "h", "x", None]), dates, st.integers(0, 3)), max_size=40),
+    st.integers(1, 6),
+)
+def test_next_in_group_matches_window_lead(spark, rows, parts):
+    from pyspark.sql import Window
+    from strata.operators.intervals import next_in_group
+    df = spark.createDataFrame(rows, "k string, d date, v int")
+    w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("v").asc_nulls_first())
+    expected = df.withColumn("n", F.lead("d").over(w)).collect()
+    got = next_in_group(df, [F.col("k")], ["d", "v"], "d", "n", num_partitions=parts).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
