@@ -21,16 +21,19 @@ _POSITION_MASK = (1 << 33) - 1
 def next_in_group(
     df: DataFrame,
     keys: Sequence[Column],
-    order_by: Sequence[str],
+    order_by: Sequence[str | Column],
     value: str,
     out: str,
     num_partitions: int | None = None,
+    exists_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same group, in ``order_by`` order.
 
     Same result as ``lead(value)`` over a window partitioned by ``keys`` and
-    ordered by ``order_by`` (ascending, NULLs first; NULL keys form one
-    group), without sending a whole group to one task: rows are
+    ordered by ``order_by`` (column names sort ascending with NULLs first;
+    sort expressions are used as given; NULL keys form one group).  With
+    ``exists_out``, a boolean column tells whether a next row exists at all
+    (its value may be NULL).  No whole group is sent to one task: rows are
     range-partitioned on (group, order), so a group holding a third of all
     rows spans many partitions; the next row is taken inside each partition,
     and the last row of a partition takes the first row of the next
@@ -41,7 +44,7 @@ def next_in_group(
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    order = [F.col("_g").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_by]]
+    order = [F.col("_g").asc_nulls_first(), *[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]]
     source = df.withColumn("_g", F.struct(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged = (
@@ -60,10 +63,15 @@ def next_in_group(
     firsts = tagged.groupBy("_part").agg(F.min(F.struct("_pos", "_g", F.col(value).alias("_v"))).alias("_first"))
     heads = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_succ"))
     joined = local.join(F.broadcast(heads), "_part", "left")
-    successor = F.when(F.col("_succ").getField("_g").eqNullSafe(F.col("_g")), F.col("_succ").getField("_v"))
+    continues = F.col("_succ").getField("_g").eqNullSafe(F.col("_g"))
+    successor = F.when(continues, F.col("_succ").getField("_v"))
+    extra = []
+    if exists_out:
+        extra.append(F.when(F.col("_last"), F.coalesce(continues, F.lit(False))).otherwise(F.lit(True)).alias(exists_out))
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.when(F.col("_last"), successor).otherwise(F.col("_next")).alias(out),
+        *extra,
     )
 
 

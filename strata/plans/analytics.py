@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import norm_key
 from strata.functions.cleanse import product_number
+from strata.operators.intervals import next_in_group
 from strata.operators.joins import ensure_adaptive, sized
 from strata.operators.ranking import with_ntile
 from strata.plans import gold, silver
@@ -302,17 +303,23 @@ def rollup_orders(silver_sales: DataFrame) -> DataFrame:
 
 
 def cost_changes(raw_products: DataFrame) -> DataFrame:
+    """Cost change from each product version's previous version.
+
+    Versions are grouped and ordered as for validity intervals; the previous
+    version is the next one in the reversed order, found with
+    ``next_in_group`` so a product with very many versions is spread over tasks.
+    """
     ordered = ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
-    w = Window.partitionBy(norm_key("prd_key")).orderBy(*[F.col(c).asc_nulls_first() for c in ordered])
-    cost = F.coalesce(F.col("prd_cost"), F.lit(0.0))
-    v = raw_products.select(
+    reversed_order = [F.col(c).desc_nulls_last() for c in ordered]
+    priced = raw_products.withColumn("_cost", F.coalesce(F.col("prd_cost"), F.lit(0.0)))
+    linked = next_in_group(priced, [norm_key("prd_key")], reversed_order, "_cost", "prev_cost", exists_out="_has_prev")
+    v = linked.where(F.col("_has_prev")).select(
         "prd_id",
         product_number("prd_key").alias("product_number"),
         "prd_start_dt",
-        F.lag(cost).over(w).alias("prev_cost"),
-        cost.alias("cost"),
-        F.row_number().over(w).alias("_pos"),
-    ).where(F.col("_pos") > 1)
+        "prev_cost",
+        F.col("_cost").alias("cost"),
+    )
     change = F.col("cost") - F.col("prev_cost")
     return v.select(
         "prd_id", "product_number", "prd_start_dt", "prev_cost", "cost",

@@ -16,11 +16,12 @@ state, and readers switch to it atomically through the commit log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.dedup import latest_per_key
+from strata.operators.intervals import next_in_group
 from strata.operators.joins import sized
 from strata.plans import silver
 from strata.plans.bronze import first_deliveries, lines_of, sql_first_delivery_rows
@@ -219,16 +220,18 @@ def customer_versions(raw: DataFrame) -> DataFrame:
 
 
 def scd2(versions: DataFrame) -> DataFrame:
-    """Validity intervals over each id's versions, ordered by date then values."""
+    """Validity intervals over each id's versions, ordered by date then values.
+
+    The next version is found with ``next_in_group``, so an id with a huge
+    number of versions is spread over tasks.
+    """
     order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
-    w = Window.partitionBy("cst_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    nxt = F.lead("cst_create_date").over(w)
-    last = F.lead(F.lit(1)).over(w).isNull()
-    return versions.select(
+    linked = next_in_group(versions, [F.col("cst_id")], order, "cst_create_date", "_next", exists_out="_has_next")
+    return linked.select(
         *CUSTOMER_COLUMNS,
         F.col("cst_create_date").alias("valid_from"),
-        F.date_sub(nxt, 1).alias("valid_to"),
-        last.alias("is_current"),
+        F.date_sub(F.col("_next"), 1).alias("valid_to"),
+        (~F.col("_has_next")).alias("is_current"),
     )
 
 
