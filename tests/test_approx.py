@@ -142,3 +142,17 @@ def test_duplicate_customers_by_name_key(spark):
     for r in matching.duplicate_customers(df).collect():
         groups.setdefault((r.match_rule, r.match_key), set()).add(r.cst_id)
     assert sorted(groups.values(), key=min) == [{1, 2}, {3, 4}, {5, 6}]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_preview_rows_are_input_rows(spark, folder):
+    from collections import Counter
+
+    from conftest import data_dir
+    from strata.plans import quality
+
+    source = data_dir(folder)
+    shown = Counter(map(tuple, quality.preview_rows(spark, source).collect()))
+    table = Counter(map(tuple, read_raw(spark, source, "erp_loc_a101").collect()))
+    assert sum(shown.values()) == min(5, sum(table.values()))
+    assert all(table[row] >= n for row, n in shown.items())
