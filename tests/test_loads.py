@@ -157,3 +157,33 @@ def test_quality_report_is_stored_with_run_time(spark, small):
     stored = store.read("quality", "quality_report")
     assert {r[0] for r in stored.select("run_at").distinct().collect()} == {dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)}
     assert stored.count() == 2 * quality.quality_report(spark, small).count()
+
+
+def write_text(folder, name, lines, newline="\n"):
+    import os
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write(newline.join(lines) + newline)
+
+
+def test_csv_files_load_and_missing_file_stops(spark):
+    from strata.sources.csv import load_bronze_files
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up CSV files for the test: CRLF endings, a blank line, padded text and malformed rows.
+    write_text(f"{root}/crm", "cust_info.csv", [HEADER, "1,CU1, Ana ,Roy,S,F,2024-01-01", "", "2,CU2,Bo,Li,M,M,", *BAD], "\r\n")
+    write_text(f"{root}/erp", "LOC_A101.csv", ["cid,cntry", "CU-1,DE", "CU-2, USA"])
+    store = fresh_store(spark)
+    paths = {
+        "cust_info": f"{root}/crm/cust_info*.csv",
+        "prd_info": f"{root}/crm/prd_info*.csv",
+        "LOC_A101": f"{root}/erp/LOC_A101*.csv",
+    }
+    report = {r[0]: r[1:4] for r in load_bronze_files(store, paths, max_errors=5)}
+    assert report["cust_info"] == ("ok", 2, 5)
+    assert report["prd_info"][0] == "failed"
+    assert report["LOC_A101"] == ("skipped", None, None)
+    rows = {r.cst_id: r for r in store.read("bronze", "crm_cust_info").collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1].cst_firstname == " Ana " and rows[2].cst_create_date is None
+    assert not store.exists("bronze", "erp_loc_a101")
+    assert store.read("quarantine", "csv_cust_info").count() == 5
