@@ -17,6 +17,9 @@ from strata.session import checkpoint_dir, shuffle_partitions
 
 _POSITION_MASK = (1 << 33) - 1
 
+# Groups up to this many rows are ordered by a plain window in one task.
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+
 
 def next_in_group(
     df: DataFrame,
@@ -26,6 +29,7 @@ def next_in_group(
     out: str,
     num_partitions: int | None = None,
     exists_out: str | None = None,
+    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same group, in ``order_by`` order.
 
@@ -33,7 +37,11 @@ def next_in_group(
     ordered by ``order_by`` (column names sort ascending with NULLs first;
     sort expressions are used as given; NULL keys form one group).  With
     ``exists_out``, a boolean column tells whether a next row exists at all
-    (its value may be NULL).  No whole group is sent to one task: rows are
+    (its value may be NULL).
+
+    One grouped count first finds the largest group.  When it holds at most
+    ``max_group_rows`` rows, a plain window does the work (one group fits one
+    task).  Otherwise no whole group is sent to one task: rows are
     range-partitioned on (group, order), so a group holding a third of all
     rows spans many partitions; the next row is taken inside each partition,
     and the last row of a partition takes the first row of the next
@@ -42,9 +50,16 @@ def next_in_group(
     are checkpointed, because range bounds come from a sample.
     """
     spark = df.sparkSession
+    sort = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    if max_group_rows is not None:
+        biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        if biggest <= max_group_rows:
+            w = Window.partitionBy(*keys).orderBy(*sort)
+            extra = [F.lead(F.lit(1)).over(w).isNotNull().alias(exists_out)] if exists_out else []
+            return df.select(*[F.col(c) for c in df.columns], F.lead(F.col(value)).over(w).alias(out), *extra)
     checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    order = [F.col("_g").asc_nulls_first(), *[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]]
+    order = [F.col("_g").asc_nulls_first(), *sort]
     source = df.withColumn("_g", F.struct(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged = (

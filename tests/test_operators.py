@@ -123,5 +123,7 @@ def test_next_in_group_matches_window_lead(spark, rows, parts):
     df = spark.createDataFrame(rows, "k string, d date, v int")
     w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("v").asc_nulls_first())
     expected = df.withColumn("n", F.lead("d").over(w)).collect()
-    got = next_in_group(df, [F.col("k")], ["d", "v"], "d", "n", num_partitions=parts).collect()
-    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
+    split = next_in_group(df, [F.col("k")], ["d", "v"], "d", "n", num_partitions=parts, max_group_rows=0).collect()
+    plain = next_in_group(df, [F.col("k")], ["d", "v"], "d", "n").collect()
+    assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, expected), key=repr)
+    assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, expected), key=repr)
