@@ -49,3 +49,15 @@ def test_dimension_keys_use_range_partitions(spark, small):
     )
     text = plan_of(rows)
     assert "BroadcastHashJoin" in text and "_part" in text
+
+
+SINGLE_TASK_JOBS = [gold.fact_sales, gold.dim_customers, analytics.rfm_scores, analytics.sales_by_month_category, silver.silver_products]
+
+
+@pytest.mark.parametrize("job", SINGLE_TASK_JOBS, ids=[j.__name__ for j in SINGLE_TASK_JOBS])
+def test_only_per_partition_counts_go_through_one_task(spark, small, job):
+    lines = plan_of(job(spark, small)).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1]
+            assert "HashAggregate(keys=[_part" in below, below
