@@ -3,10 +3,11 @@
 The monthly units per category come from the star by a grouped aggregation
 (Spark).  Each category's series is then short (one value per month), so
 the model choice runs per category in ``applyInPandas``: candidate
-forecasters (last value, moving means, drift, seasonal naive) are
+forecasters (last value, moving means, drift) are
 back-tested on the category's own recent history, and the one with the
 lowest error makes the three-month forecast.  The last-value forecaster is
-always a candidate and wins ties.
+always a candidate and is kept unless another one is clearly better in the
+back-test.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from strata.plans.analytics import month_of
 
 HORIZON = 3
 BACKTEST_ORIGINS = 6
+REQUIRED_GAIN = 0.3
+MIN_BACKTEST_POINTS = 6
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("category", T.StringType()),
@@ -63,10 +66,6 @@ def _candidates(y: np.ndarray, h: int) -> dict[str, float]:
     if len(y) >= 13:
         slope = (y[-1] - y[-13]) / 12.0
         out["drift"] = y[-1] + slope * h
-    if len(y) >= 12 + 3 and h <= 12:
-        recent, year_ago = y[-3:].sum(), y[-15:-12].sum()
-        if year_ago > 0:
-            out["seasonal"] = y[len(y) - 12 + h - 1] * recent / year_ago
     return {k: max(0.0, float(v)) for k, v in out.items()}
 
 
@@ -85,7 +84,10 @@ def _choose(y: np.ndarray) -> str:
         return "last"
     scores = {k: float(np.mean(v)) for k, v in errors.items() if len(v) == len(errors["last"])}
     best = min(scores.values())
-    return "last" if scores["last"] <= best else min(scores, key=lambda k: (scores[k], k))
+    # Leave the last value only for a clear back-tested gain; small noisy series keep it.
+    if scores["last"] <= best * (1.0 + REQUIRED_GAIN) or len(errors["last"]) < MIN_BACKTEST_POINTS:
+        return "last"
+    return min(scores, key=lambda k: (scores[k], k))
 
 
 def forecast_category(cutoff: dt.date):

@@ -114,8 +114,10 @@ def test_kmeans_laws(spark, small):
     assert spend == sorted(spend)
 
 
-def test_forecast_not_worse_than_last_month(spark, medium):
-    star = gold.star_from_raw(spark, medium)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_not_worse_than_last_month(spark, folder):
+    from conftest import data_dir
+    star = gold.star_from_raw(spark, data_dir(folder))
     cutoff = forecast.default_cutoff(star)
     result = forecast.forecast(star, cutoff).collect()
     units = {(r.category, r.month): r.units for r in forecast.monthly_units(star).collect()}
