@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.sketch import COUNTS_SCHEMA, count_rows, merge_counts
+from strata.llm.sketch import COUNTS_SCHEMA, cells, count_rows, key_filter, merge_counts
 from strata.llm.storage import stored
 from strata.llm.words import FOLD, SPACED, blocks, buffers, find_words, mix
 
 #: Counters that estimate how many documents hold an n-gram, to put rare ones first.
 COUNTERS = 1 << 21
+#: Cells of the filter that tells which documents' sets are wanted.
+FILTER = 1 << 23
 #: Rows and n-grams that one task multiplies at once.
 BLOCK_ROWS, BLOCK_GRAMS = 128, 1 << 20
 #: Columns of the incidence matrix multiplied at a time.
@@ -64,10 +66,6 @@ def set_key(grams: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
-def _cell(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
-
-
 def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     """The smallest overlap of sets of sizes n and m with 100 * overlap >= percent * union."""
     return -(-percent * (n + m) // (100 + percent))
@@ -80,17 +78,17 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
         counts, task = np.zeros(COUNTERS, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             data, offsets = buffers(batch.column(1))
-            sizes, keys, cells, held = [], [], [], 0
+            sizes, keys, found, held = [], [], [], 0
             for grams in shingle_sets(data, offsets, width):
                 sizes.append(len(grams))
                 keys.append(set_key(grams))
-                cells.append(_cell(grams))
+                found.append(cells(grams, COUNTERS))
                 held += len(grams)
                 if held > COUNTERS:
-                    counts += np.bincount(np.concatenate(cells), minlength=COUNTERS)
-                    cells, held = [], 0
+                    counts += np.bincount(np.concatenate(found), minlength=COUNTERS)
+                    found, held = [], 0
             if held:
-                counts += np.bincount(np.concatenate(cells), minlength=COUNTERS)
+                counts += np.bincount(np.concatenate(found), minlength=COUNTERS)
             n, none = len(sizes), pa.nulls(len(sizes), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none, pa.nulls(n, pa.binary())],
@@ -103,8 +101,13 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, f"id long, n long, key long, {COUNTS_SCHEMA}")
 
 
+def common_grams(n, percent: int):
+    """How many of their first n-grams similar sets share, if each takes so many more than differ at its size n."""
+    return 1 + n * (100 - percent) // 400
+
+
 def _rare_grams(texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """The n-grams of each row among which a similar row must have one: rare ones first."""
+    """Per row its first n-grams, rare ones first, of which a similar row shares some; see common_grams()."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,38 +116,47 @@ def _rare_grams(texts: DataFrame, width: int, percent: int, levels: np.ndarray)
             data, offsets = buffers(batch.column(1))
             keys, sizes, found = [], [], []
             for grams in shingle_sets(data, offsets, width):
-                key = set_key(grams)
-                if not len(grams) or key in done:
+                key, n = set_key(grams), len(grams)
+                if not n or key in done:
                     continue
                 done.add(key)
-                need = len(grams) - -(-percent * len(grams) // 100) + 1
-                level = shared.value[_cell(grams)]
+                need = n - -(-percent * n // 100) + common_grams(n, percent)
+                level = shared.value[cells(grams, COUNTERS)]
                 # whole levels from the rarest on, then the smallest hashes of the last one
                 last = int(np.searchsorted(np.cumsum(np.bincount(level)), need))
                 first, rest = grams[level < last], grams[level == last]
                 keys.append(key)
-                sizes.append(len(grams))
+                sizes.append(n)
                 found.append(np.concatenate([first, rest[: need - len(first)]]))
-            if keys:
-                length = np.array([len(x) for x in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), length)), pa.array(np.repeat(np.array(sizes, np.int64), length))],
-                    ["gram", "key", "n"],
-                )
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), _lists(found)], ["key", "n", "grams"])
+
+    return texts.mapInArrow(run, "key long, n long, grams array<long>")
 
-    return texts.mapInArrow(run, "gram long, key long, n long")
 
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    at = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)))
+
+
+def _full_sets(texts: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
+    """The whole sets of the wanted (key, id) rows. A filter of fixed size keeps most others from being sent."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(key_filter(wanted.select("key"), FILTER)))
 
-def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = buffers(batch.column(1))
-            sets = list(shingle_sets(data, offsets, width))
-            at = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
-            grams = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), grams], ["key", "grams"])
+            rows, keys, found = [], [], []
+            for row, grams in enumerate(shingle_sets(data, offsets, width)):
+                key = set_key(grams)
+                cell = int(cells(np.array([key], np.int64).view(np.uint64), FILTER)[0])
+                if len(grams) and shared.value[cell >> 3] >> (7 - (cell & 7)) & 1:
+                    rows.append(row)
+                    keys.append(key)
+                    found.append(grams)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()), _lists(found)], ["id", "key", "grams"])
 
-    return texts.mapInArrow(run, "key long, grams array<long>")
+    sets = texts.mapInArrow(run, "id long, key long, grams array<long>")
+    return sets.join(wanted, ["id", "key"]).dropDuplicates(["key"]).select("key", "grams")
 
 
 def linked_rows(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -227,18 +239,24 @@ def near_copies(
     counts = merge_counts(summaries.filter("task IS NOT NULL").select("task", "part", "counts"), COUNTERS).astype(np.float64)
     levels = np.clip(2 * np.log2(np.maximum(counts, 1) / max(1.0, float(np.median(counts)))), 0, 63).astype(np.int64)
 
+    classes = rows.filter("n > 0").groupBy("key").agg(F.min("id").alias("least"), F.min("n").alias("n"))
+
     # Rows of a size class and of the next smaller one are similar enough in size to be linked.
-    grams = _rare_grams(texts, width, percent, levels)
+    grade = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9).cast("int")
+    rare = stored(_rare_grams(texts, width, percent, levels))
+    grams = rare.select("key", grade.alias("grade"), F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high").select("gram")
-    grade = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9)
-    slots = stored(grams.join(common, "gram").withColumn("grade", grade)).select("gram", "key", F.explode(F.array(F.col("grade"), F.col("grade") + 1)).alias("grade"))
+    slots = stored(grams.join(common, "gram").distinct()).select("gram", "key", F.explode(F.array("grade", F.col("grade") + 1)).alias("grade"))
     heads = slots.groupBy("gram", "grade").agg(F.min("key").alias("head"), F.max("key").alias("high")).filter("head != high").drop("high")
-    members = stored(slots.join(heads, ["gram", "grade"]).select("head", "grade", "key").distinct())
-
-    classes = rows.filter("n > 0").groupBy("key").agg(F.min("id").alias("least"), F.min("n").alias("n"))
-    wanted = members.select("key").distinct().join(classes.select("key", "least"), "key")
-    holders = texts.join(wanted, F.col("id") == F.col("least")).select("key", "text")
-    sets = stored(_full_sets(holders, width).dropDuplicates(["key"]))
+    shares = slots.join(heads, ["gram", "grade"]).groupBy("head", "grade", "key").agg(F.count("*").alias("grams"))
+    # A row that shares too few of these n-grams with any others of its size has no similar row.
+    smallest_partner = F.ceil(F.col("n") * percent / 100)
+    enough = shares.groupBy("key", "grade").agg(F.sum("grams").alias("grams")).join(classes.select("key", "n"), "key")
+    enough = enough.filter(F.col("grams") >= 1 + F.floor(smallest_partner * (100 - percent) / 400)).select("key", "grade")
+    members = stored(shares.join(enough, ["key", "grade"]).select("head", "grade", "key"))
+
+    wanted = stored(members.select("key").distinct().join(classes.select("key", F.col("least").alias("id")), "key"))
+    sets = stored(_full_sets(texts, width, wanted))
 
     sized = members.join(classes.select("key", "n"), "key")
     parts = sized.groupBy("head", "grade").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("parts"))

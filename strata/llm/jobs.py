@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm.decontaminate import benchmark_hits
 from strata.llm.jaccard import near_copies
+from strata.llm.languages import identify_language, learn_languages
+from strata.llm.licenses import license_notices
+from strata.llm.lines import shared_line_report
+from strata.llm.pages import main_text
+from strata.llm.secrets import SecretModel, ordinary_identifiers, random_strings, secret_spans
 from strata.sources.tables import table_path
 
 
@@ -15,3 +22,35 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose sets of four-word n-grams have a Jaccard similarity of 0.85 or more."""
     return near_copies(_read(spark, source_dir, "documents"), width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report how much of each document repeats ten or more consecutive words of a benchmark item."""
+    return benchmark_hits(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"), width=10)
+
+
+def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop lines of 20 or more characters that three or more documents hold, and report what is left of each document."""
+    return shared_line_report(_read(spark, source_dir, "documents"), least_chars=20, least_docs=3)
+
+
+def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List passwords, tokens, keys and other random strings in every document."""
+    docs = _read(spark, source_dir, "documents")
+    return secret_spans(docs, SecretModel(random_strings(4000), ordinary_identifiers(docs)))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is held out from learning."""
+    docs = _read(spark, source_dir, "documents").withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False)))
+    return identify_language(docs, learn_languages(docs.filter("NOT held_out"))).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the article text of every web page."""
+    return main_text(_read(spark, source_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label every document with the licences that it names."""
+    return license_notices(_read(spark, source_dir, "documents"))

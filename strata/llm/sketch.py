@@ -7,9 +7,12 @@ merged sketch can be sent to every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +55,20 @@ def merge_counts(rows: DataFrame, size: int) -> np.ndarray:
     return out.reshape(-1)
 
 
+
+
+def key_filter(keys: DataFrame, size: int) -> np.ndarray:
+    """Which of size cells hold a key of a one-column table of 64-bit hashes; see cells()."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            counts[cells(batch.column(0).to_numpy().view(np.uint64), size)] = 1
+        yield count_rows(counts, TaskContext.get().partitionId())
+
+    return merge_counts(keys.mapInArrow(run, COUNTS_SCHEMA), size) > 0
+
+
+def cells(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The counter of each hash, for a power of two as size: its highest bits."""
+    return (hashes >> np.uint64(65 - size.bit_length())).astype(np.int64)

@@ -119,6 +119,16 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK) -> Iterator[tuple[int, int]]
         row = end
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes; equal bytes have equal hashes."""
+    if not len(start):
+        return np.empty(0, np.uint64)
+    up, down = WORD_POWERS(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: np.ndarray = KEEP) -> Words:
     """The words of texts: maximal runs of bytes that are inside words after folding."""
     starts, ends, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
@@ -145,12 +155,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold:
         if len(inner):
             edges = np.sort(np.concatenate([edges, inner, inner]))
         start, stop_at = edges[::2], edges[1::2]
-        up, down = WORD_POWERS(len(part))
-        sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[part] * up, out=sums[1:])
         starts.append(start + at)
         ends.append(stop_at + at)
-        hashes.append(mix((sums[stop_at] - sums[start]) * down[start]) if len(start) else np.empty(0, np.uint64))
+        hashes.append(span_hashes(part, start, stop_at))
         at, size = end, SLICE
     start = np.concatenate(starts)
     return Words(np.searchsorted(start, offsets), start, np.concatenate(ends), np.concatenate(hashes))
