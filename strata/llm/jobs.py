@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from strata.llm.jaccard import near_copies
 from strata.llm.languages import identify_language, learn_languages
 from strata.llm.licenses import license_notices
 from strata.llm.lines import shared_line_report
+from strata.llm.packing import pack_documents
 from strata.llm.pages import main_text
+from strata.llm.passages import repeated_passage_report
+from strata.llm.search import top_products
 from strata.llm.secrets import SecretModel, ordinary_identifiers, random_strings, secret_spans
 from strata.sources.tables import table_path
 
@@ -54,3 +59,20 @@ def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every document with the licences that it names."""
     return license_notices(_read(spark, source_dir, "documents"))
+
+
+def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, with the tokenizer byte_bpe_50k.json of TOKENIZER_DIR."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(_read(spark, source_dir, "documents"), path, capacity=2048)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages of 50 or more words that an earlier document holds, and report what is left of each document."""
+    return repeated_passage_report(_read(spark, source_dir, "documents"), width=50)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the ten best matches among all vectors for every hundredth vector."""
+    vectors = _read(spark, source_dir, "embeddings")
+    return top_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
