@@ -22,9 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
     """Per document its number of n-grams and its set's key; per task the n-gram counters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, task = np.zeros(COUNTERS, np.int64), TaskContext.get().partitionId()
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             data, offsets = buffers(batch.column(1))
             sizes, keys, found, held = [], [], [], 0
@@ -89,14 +87,14 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
                     found, held = [], 0
             if held:
                 counts += np.bincount(np.concatenate(found), minlength=COUNTERS)
-            n, none = len(sizes), pa.nulls(len(sizes), pa.int32())
+            n = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none, pa.nulls(n, pa.binary())],
-                ["id", "n", "key", "task", "part", "counts"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                ["id", "n", "key", "part", "counts"],
             )
-        rows = count_rows(counts, task)
+        rows = count_rows(counts)
         none = pa.nulls(rows.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, *rows.columns], ["id", "n", "key", "task", "part", "counts"])
+        yield pa.RecordBatch.from_arrays([none, none, none, *rows.columns], ["id", "n", "key", "part", "counts"])
 
     return texts.mapInArrow(run, f"id long, n long, key long, {COUNTS_SCHEMA}")
 
@@ -166,6 +164,9 @@ def linked_rows(sets: list[np.ndarray], percent: int, left: np.ndarray | None =
     are left out. A pair is dropped once its remaining columns can't lift it to its bound.
     """
     size = np.array([len(x) for x in sets], np.int64)
+    if len(sets) == 2:
+        same = len(np.intersect1d(*sets, assume_unique=True)) >= least_overlap(size[0], size[1], percent)
+        return np.zeros(int(same), np.int64), np.ones(int(same), np.int64)
     grams, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
     _, column, times = np.unique(grams, return_inverse=True, return_counts=True)
     shared = times > 1
@@ -208,13 +209,16 @@ def linked_rows(sets: list[np.ndarray], percent: int, left: np.ndarray | None =
 def _multiply(members: DataFrame, sets: DataFrame, by: list[str], percent: int) -> DataFrame:
     """Links within each group of members; at most one fewer than its rows."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("first", ascending=False).drop_duplicates("key")
-        a, b = linked_rows([np.asarray(x).view(np.uint64) for x in rows["grams"]], percent, rows["first"].to_numpy() if rows["first"].any() else None)
-        keys = rows["key"].to_numpy()
-        return pd.DataFrame({"a": keys[a], "b": keys[b]})
+    def run(table: pa.Table) -> pa.Table:
+        keys, first = table["key"].to_numpy(), table["first"].to_numpy()
+        order = np.argsort(~first, kind="stable")
+        order = order[np.sort(np.unique(keys[order], return_index=True)[1])]
+        grams = table["grams"].combine_chunks()
+        ends, values = grams.offsets.to_numpy(), grams.values.to_numpy().view(np.uint64)
+        a, b = linked_rows([values[ends[i] : ends[i + 1]] for i in order], percent, first[order] if first.any() else None)
+        return pa.table({"a": keys[order][a], "b": keys[order][b]})
 
-    return members.join(sets, "key").groupBy(*by).applyInPandas(run, "a long, b long")
+    return members.join(sets, "key").groupBy(*by).applyInArrow(run, "a long, b long")
 
 
 def near_copies(
@@ -235,8 +239,8 @@ def near_copies(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     summaries = stored(_summaries(texts, width))
-    rows = summaries.filter("task IS NULL").select("id", "n", "key")
-    counts = merge_counts(summaries.filter("task IS NOT NULL").select("task", "part", "counts"), COUNTERS).astype(np.float64)
+    rows = summaries.filter("part IS NULL").select("id", "n", "key")
+    counts = merge_counts(summaries.filter("part IS NOT NULL"), COUNTERS).astype(np.float64)
     levels = np.clip(2 * np.log2(np.maximum(counts, 1) / max(1.0, float(np.median(counts)))), 0, 63).astype(np.int64)
 
     classes = rows.filter("n > 0").groupBy("key").agg(F.min("id").alias("least"), F.min("n").alias("n"))

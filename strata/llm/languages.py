@@ -125,7 +125,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     counted = chosen.mapInArrow(run, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
     least = F.greatest(F.lit(2.0), LEAST_SHARE * F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(min(sample, sizes[lang])))])[F.col("lang")])
     kept: dict[str, list[int]] = {lang: [] for lang in languages}
-    for row in counted.filter(F.col("texts") >= least).select("lang", "gram").toLocalIterator():
+    for row in counted.filter(F.col("texts") >= least).select("lang", "gram").collect():
         kept[row["lang"]].append(row["gram"])
     return LanguageFilters.build({lang: np.array(found, np.int64).view(np.uint64) for lang, found in kept.items()})
 

@@ -16,11 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.sketch import FAN_IN
 from strata.llm.storage import stored
 from strata.llm.words import SPACED, Words, blocks, buffers, find_words
 from strata.session import shuffle_partitions
@@ -55,11 +53,15 @@ def window_marks(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return windows, at, least[at] if len(at) else np.empty(0, np.uint64)
 
 
-def _combined(rows: pd.DataFrame) -> pd.DataFrame:
-    """A part's cells of several tasks, each at most twice."""
-    counts = np.bincount(np.concatenate([np.frombuffer(x, np.uint16) for x in rows["cells"]]), minlength=PART)
-    cells = np.concatenate([np.flatnonzero(counts), np.flatnonzero(counts > 1)]).astype(np.uint16)
-    return pd.DataFrame({"task": [0], "part": rows["part"].iloc[:1], "cells": [cells.tobytes()]})
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of each part that all tasks together count twice or more, as bits."""
+    counts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, cells in zip(batch.column("part").to_pylist(), batch.column("cells").to_pylist(), strict=True):
+            own = np.minimum(np.bincount(np.frombuffer(cells, np.uint16), minlength=PART), 2).astype(np.uint8)
+            counts[part] = np.minimum(counts[part] + own, 2) if part in counts else own
+    bits = [np.packbits(x > 1).tobytes() for x in counts.values()]
+    yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
 
 
 def repeated_cells(texts: DataFrame, width: int) -> np.ndarray:
@@ -78,15 +80,13 @@ def repeated_cells(texts: DataFrame, width: int) -> np.ndarray:
         cells = np.sort(np.concatenate([cells, cells[times > 1]]))
         cut = np.searchsorted(cells, np.arange(0, 2 * CELLS + 1, PART))
         used = np.flatnonzero(np.diff(cut))
-        task = pa.array(np.full(len(used), TaskContext.get().partitionId() // FAN_IN, np.int32))
         parts = pa.array([(cells[cut[i] : cut[i + 1]] % PART).astype(np.uint16).tobytes() for i in used], pa.binary())
-        yield pa.RecordBatch.from_arrays([task, pa.array(used.astype(np.int32)), parts], ["task", "part", "cells"])
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), parts], ["part", "cells"])
 
-    schema = "task int, part int, cells binary"
-    merged = texts.mapInArrow(run, schema).groupBy("part", "task").applyInPandas(_combined, schema).groupBy("part").applyInPandas(_combined, schema)
+    merged = texts.mapInArrow(run, "part int, cells binary").repartition("part").mapInArrow(_bitmaps, "part int, bits binary")
     bitmap = np.zeros((2 * CELLS // PART, PART // 8), np.uint8)
-    for row in merged.toLocalIterator():
-        bitmap[row["part"]] = np.packbits(np.bincount(np.frombuffer(row["cells"], np.uint16), minlength=PART) > 1)
+    for row in merged.collect():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bitmap.ravel()
 
 

@@ -161,7 +161,7 @@ def top_products(
             continue
         known = Queries(block["id"].to_numpy(np.int64), np.array([*block["v"]], np.float64), pivots, square)
         near = _best(index.mapInArrow(_searching(spark.sparkContext.broadcast(known), k, True), schema), k).filter(F.col("rank") == k)
-        bounds = {row["query_id"]: row["score"] for row in near.select("query_id", "score").toLocalIterator()}
+        bounds = {row["query_id"]: row["score"] for row in near.select("query_id", "score").collect()}
         known.least = np.array([bounds.get(int(x), -np.inf) for x in known.ids])
         results.append(stored(_best(index.mapInArrow(_searching(spark.sparkContext.broadcast(known), k, False), schema), k)))
     out = results[0] if results else spark.createDataFrame([], f"{schema}, rank int")

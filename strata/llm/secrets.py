@@ -71,7 +71,7 @@ def ordinary_identifiers(docs: DataFrame, text_col: str = "text", sample: int =
     total = max(1, docs.count())
     some = docs.filter(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < min(1.0, sample / total) * (1 << 30))
     words = F.regexp_extract_all(F.substring(text_col, 1, 2000), F.lit(r"\b([A-Za-z]{2,24})\b"), F.lit(1))
-    rows = some.select(F.slice(words, 1, 40).alias("w")).toLocalIterator()
+    rows = some.select(F.slice(words, 1, 40).alias("w")).collect()
     out = []
     for row in rows:
         for i, (a, b) in enumerate(zip(row["w"] or [], (row["w"] or [])[1:], strict=False)):
