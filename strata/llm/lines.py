@@ -83,7 +83,11 @@ def _keys(texts: DataFrame, least_chars: int) -> DataFrame:
 
 
 def _first_occurrences(least_docs: int):
-    """Judge the keys that lie within a batch of sorted rows; rows of its first and last key pass undecided."""
+    """The rows of each key after a batch's first document with it, if the key has enough documents.
+
+    A batch's first and last key may go on in other batches. If such a key has enough documents
+    here, the first one's row passes undecided, else all its rows do.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,10 +98,11 @@ def _first_occurrences(least_docs: int):
             docs = np.bincount(group[new_doc])
             nth = np.cumsum(new_doc)
             nth -= nth[np.flatnonzero(new_key)][group]
-            open_ = (group == 0) | (group == group[-1])
-            drop = ~open_ & (nth > 0) & (docs[group] >= least_docs)
-            keep = open_ | drop
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(open_)], [*batch.schema.names, "undecided"]).filter(pa.array(keep))
+            enough = docs[group] >= least_docs
+            drop = (nth > 0) & enough
+            undecided = ((group == 0) | (group == group[-1])) & ~drop
+            columns = [*batch.columns, pa.array(undecided), pa.array(enough)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "undecided", "enough"]).filter(pa.array(undecided | drop))
 
     return run
 
@@ -124,11 +129,11 @@ def keep_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int = 3, id
     keys = _keys(texts.filter("id IS NOT NULL"), least_chars)
     order = ["line_key", F.col("id").desc()]
     judged = keys.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    judged = stored(judged.mapInArrow(_first_occurrences(least_docs), "line_key long, id long, row long, lines array<int>, undecided boolean"))
-    rest = judged.filter("undecided").select("line_key", "id", "row", "lines")
-    # A key of many rows has a count per task here, so its documents are never gathered.
-    spread = rest.select("line_key", "id").distinct().groupBy("line_key").agg(F.count("*").alias("docs"), F.max("id").alias("last"))
-    late = rest.join(spread.filter(F.col("docs") >= least_docs), "line_key").filter("id < last").select("row", "lines")
+    judged = stored(judged.mapInArrow(_first_occurrences(least_docs), "line_key long, id long, row long, lines array<int>, undecided boolean, enough boolean"))
+    rest = judged.filter("undecided").select("line_key", "id", "row", "lines", "enough")
+    documents = rest.groupBy("line_key", "id").agg(F.max("enough").alias("enough"))
+    spread = documents.groupBy("line_key").agg((F.max("enough") | (F.count("*") >= least_docs)).alias("frequent"), F.max("id").alias("last"))
+    late = rest.join(spread.filter("frequent"), "line_key").filter("id < last").select("row", "lines")
     dropped = judged.filter("NOT undecided").select("row", "lines").union(late)
     lists = dropped.groupBy("row").agg(F.flatten(F.collect_list("lines")).alias("lines"))
 

@@ -116,14 +116,19 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _later_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted windows, those after the first document's; a batch's first and last window pass undecided."""
+    """Of sorted windows, those after a batch's first document with them.
+
+    A batch's first and last window may go on in other batches, so the rows of their first
+    documents pass undecided.
+    """
     for batch in batches:
         windows, ids = batch.column("win").to_numpy(), batch.column("id").to_numpy()
         first = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
         size = np.diff(np.append(first, len(windows)))
+        later = ids > np.repeat(ids[first], size)
         edge = np.zeros(len(first), bool)
         edge[0] = edge[-1] = True
-        edge, later = np.repeat(edge, size), ids > np.repeat(ids[first], size)
+        edge = np.repeat(edge, size) & ~later
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edge)], ["win", "id", "place", "undecided"]).filter(pa.array(edge | later))
 
 
