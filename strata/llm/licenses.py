@@ -69,8 +69,8 @@ class TokenAutomaton:
                 self.free[opened.pop()].append(len(self.words) - 1)
             elif part[0] == "<":
                 first = len(self.words) - 1
-                for _ in range(int(part[1:-1])):
-                    self.any[-1] = self._state()
+                for at in range(first, first + int(part[1:-1])):
+                    self.any[at] = self._state()
                 for state in range(first, len(self.words) - 1):
                     self.free[state].append(len(self.words) - 1)
             else:

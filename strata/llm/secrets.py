@@ -41,12 +41,13 @@ THRESHOLD = 0.6
 
 
 def transitions(samples: Iterable[str]) -> np.ndarray:
-    """Log-probabilities of each character after another, in a list of strings."""
-    counts = np.full((N_CLASSES, N_CLASSES), 0.1)
+    """Log-probabilities of each character after another; after rare ones, of the character alone counts more."""
+    counts = np.zeros((N_CLASSES, N_CLASSES))
     for text in samples:
-        codes = CLASSES[np.frombuffer(text.encode(), np.uint8)]
+        codes = CLASSES[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    alone = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * N_CLASSES)
+    return np.log((counts + 10 * alone) / (counts.sum(axis=1, keepdims=True) + 10))
 
 
 class SecretModel:
