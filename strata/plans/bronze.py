@@ -143,11 +143,13 @@ def load_bronze(store: TableStore, lines: DataFrame, max_errors: int = DEFAULT_M
     All feeds are bound in one pass over the chosen lines and written once,
     split by feed and by accepted or rejected; accepted and rejected counts
     per feed are observed during that write.  Feeds are then committed in
-    order until the first one whose rejects exceed ``max_errors``; it and
-    the later feeds keep their previous tables.
+    order until the first one whose rejects exceed ``max_errors`` or that has
+    no delivered file; it and the later feeds keep their previous tables.
     """
     start = time.monotonic()
-    snapshot = lines_of(lines, newest_snapshot(lines))
+    newest = newest_snapshot(lines)
+    delivered = {row["feed"] for row in newest.select("feed").distinct().collect()}
+    snapshot = lines_of(lines, newest)
     bound = bind_all_feeds(snapshot).withColumn("_accepted", F.col("reason").isNull())
     obs = Observation(f"bind_{uuid.uuid4().hex}")
     metrics = []
@@ -166,7 +168,7 @@ def load_bronze(store: TableStore, lines: DataFrame, max_errors: int = DEFAULT_M
         counts = obs.get
     except Exception as exc:
         feeds = list(FEEDS)
-        return [FeedResult(feeds[0], "failed", None, None, time.monotonic() - start, str(exc)[:500])] + [
+        return [FeedResult(feeds[0], "failed", None, None, time.monotonic() - start, str(exc))] + [
             FeedResult(f, "skipped", None, None) for f in feeds[1:]
         ]
     results: list[FeedResult] = []
@@ -175,6 +177,10 @@ def load_bronze(store: TableStore, lines: DataFrame, max_errors: int = DEFAULT_M
         if failed:
             results.append(FeedResult(feed, "skipped", None, None))
             continue
+        if feed not in delivered:
+            results.append(FeedResult(feed, "failed", None, None, time.monotonic() - start, "no file was delivered"))
+            failed = True
+            continue
         schema = RAW_TABLES[table]
         rows, rejected = int(counts.get(f"{feed}|rows", 0)), int(counts.get(f"{feed}|rejected", 0))
         folder = f"{staging}/feed={feed}"

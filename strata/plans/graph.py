@@ -41,7 +41,7 @@ def product_rank(
     """PageRank score per product of the co-purchase graph; scores sum to 1.
 
     Iterates until the summed absolute change of the scores falls below
-    ``tolerance`` (or ``max_iterations``).
+    ``tolerance``; raises an error if they don't within ``max_iterations``.
     """
     spark = silver_sales.sparkSession
     checkpoint_dir(spark)
@@ -85,6 +85,8 @@ def product_rank(
         ranks = step.drop("_old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_iterations} iterations")
     return ranks.select(F.col("product").alias("product_number"), F.col("r").alias("score"))
 
 

@@ -55,10 +55,10 @@ def delivered_rows(lines: DataFrame, feed: str, files: DataFrame | None = None)
 
 
 def pending_files(lines: DataFrame, feed: str, applied: set[str]) -> list[str]:
-    """Files of a feed not yet applied, oldest file date first (a short list of names)."""
+    """Files of a feed not yet applied, oldest file date first, names without a possible date before them."""
     files = first_deliveries(lines).where(F.col("feed") == F.lit(feed)).select("file_name", "file_date")
     rows = files.collect()
-    return [r.file_name for r in sorted(rows, key=lambda r: (r.file_date, r.file_name)) if r.file_name not in applied]
+    return [r.file_name for r in sorted(rows, key=lambda r: (str(r.file_date or ""), r.file_name)) if r.file_name not in applied]
 
 
 def _files_frame(spark: SparkSession, names: list[str]) -> DataFrame:

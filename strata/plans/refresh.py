@@ -100,7 +100,7 @@ def load_silver(
     outcomes = run_concurrently({name: (lambda n=name: stage(n)) for name in RAW_TABLES})
     store.commit([o for o in outcomes.values() if not isinstance(o, Exception)], note)
     return [
-        TableResult("silver", name, "failed", None, str(o)[:500]) if isinstance(o, Exception)
+        TableResult("silver", name, "failed", None, str(o)) if isinstance(o, Exception)
         else TableResult("silver", name, "ok", o.rows)
         for name, o in outcomes.items()
     ]
@@ -142,17 +142,24 @@ def refresh_warehouse(
     return results + [TableResult("gold", s.table_name, "ok", s.rows) for s in staged]
 
 
+ROLLBACK_NOTE = "rollback to "
+
+
 def refresh_runs(store: TableStore) -> list[tuple[str, int]]:
-    """Completed refreshes (note, last commit id), oldest first."""
+    """Completed refreshes (note, last commit id), oldest first, without those that a rollback undid."""
     last: dict[str, int] = {}
     gold_seen: set[str] = set()
+    undone: list[tuple[int, int]] = []
     for r in store.log():
         note = r["note"] or ""
         if note.startswith("refresh "):
             last[note] = max(last.get(note, 0), r["commit_id"])
             if r["layer"] == "gold":
                 gold_seen.add(note)
-    return sorted(((n, c) for n, c in last.items() if n in gold_seen), key=lambda x: x[1])
+        elif note.startswith(ROLLBACK_NOTE):
+            undone.append((int(note.removeprefix(ROLLBACK_NOTE)), r["commit_id"]))
+    runs = sorted(((n, c) for n, c in last.items() if n in gold_seen), key=lambda x: x[1])
+    return [(n, c) for n, c in runs if not any(target < c < at for target, at in undone)]
 
 
 def rollback(store: TableStore, steps: int = 1) -> int:
@@ -165,7 +172,7 @@ def rollback(store: TableStore, steps: int = 1) -> int:
         raise ValueError("no earlier refresh to restore")
     target = runs[-1 - steps][1]
     tables = [("silver", n) for n in RAW_TABLES] + [("gold", n) for n in GOLD_NAMES]
-    store.restore(tables, target, note=f"rollback to {target}")
+    store.restore(tables, target, note=f"{ROLLBACK_NOTE}{target}")
     publish_views(store, tables)
     return target
 

@@ -94,6 +94,8 @@ def kmeans_segments(rfm: DataFrame, k: int = DEFAULT_K, seed: int = SEED) -> Dat
             centers = new_centers
             if settled:
                 break
+        else:
+            raise RuntimeError(f"segments still change after {MAX_REFINEMENTS} refinements")
         order = sorted(range(k), key=lambda i: (centers[i][2], i))
         renumber = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
         final = _assign(features, centers)

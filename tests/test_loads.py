@@ -187,3 +187,15 @@ def test_csv_files_load_and_missing_file_stops(spark):
     assert rows[1].cst_firstname == " Ana " and rows[2].cst_create_date is None
     assert not store.exists("bronze", "erp_loc_a101")
     assert store.read("quarantine", "csv_cust_info").count() == 5
+
+
+def test_rollback_never_returns_to_a_version_that_was_rolled_back():
+    class Log:
+        def __init__(self, notes):
+            self.rows = [{"commit_id": i, "layer": "gold", "note": note} for i, note in enumerate(notes, start=1)]
+
+        def log(self):
+            return self.rows
+
+    good_bad_back_bad = Log(["refresh good", "refresh bad", "rollback to 1", "refresh worse"])
+    assert refresh.refresh_runs(good_bad_back_bad) == [("refresh good", 1), ("refresh worse", 4)]
