@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.tokens import PartTokenizer
+from strata.llm.tokens import part_tokenizer
 from strata.llm.words import blocks, buffers
 
 #: Groups of large lengths, and the part of a sequence from which a length is large.
@@ -147,16 +147,14 @@ class PackingPlan:
 
 def _pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
-    held: dict[str, PartTokenizer] = {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not held:
-            held["tokenizer"] = PartTokenizer(tokenizer_path)
+        tokenizer = part_tokenizer(tokenizer_path)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             data, offsets = buffers(batch.column(1))
-            for a, b in blocks(offsets, 1 << 20):
-                ids, begins = held["tokenizer"].encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            for a, b in blocks(offsets):
+                ids, begins = tokenizer.encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 rows: list[tuple] = []
                 for i in range(b - a):
                     own = np.append(ids[begins[i] : begins[i + 1]], np.uint32(end_id)).astype("<u4")

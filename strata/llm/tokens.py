@@ -7,13 +7,15 @@ distinct part is encoded once and looked up afterwards.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from strata.llm.words import span_hashes
 
-#: Parts remembered by one task before it starts afresh.
-REMEMBERED = 400_000
+#: Parts remembered by one Python worker before it starts afresh.
+REMEMBERED = 200_000
 
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
@@ -86,3 +88,9 @@ class PartTokenizer:
         ids = self.ids[np.repeat(self.start[entry] - sums[:-1], length) + np.arange(sums[-1])]
         begins[:] = sums[np.searchsorted(start, offsets)]
         return ids, begins
+
+
+@lru_cache(maxsize=1)
+def part_tokenizer(path: str) -> PartTokenizer:
+    """The tokenizer of a file, kept with what it remembers for a worker's later tasks."""
+    return PartTokenizer(path)

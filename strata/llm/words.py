@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time; bounds the memory used for a text of any length.
 SLICE = 1 << 18
 #: Bytes of text that callers handle at a time; a longer text makes a block of its own.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 
 WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 RUN_STEP = np.uint64(0xD1342543DE82EF95)
