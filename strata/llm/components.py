@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from strata.llm.storage import stored
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether distinct edges (u, v) with u > v lead every node straight to the smallest of its component."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return nodes.filter("ups > 1 OR ups = 1 AND least = 0").count() == 0
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Label every linked node with the smallest node it is connected to.
 
@@ -15,21 +22,16 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     loops and null ends are ignored, and repeated links count once. Each round
     points every node and its neighbours at the smallest of them, first upwards,
     then downwards, which ends in one star per component after a number of rounds
-    that grows with the logarithm of the longest chain. Rounds run until nothing
-    changes, and their tables are stored.
+    that grows with the logarithm of the longest chain. Rounds run until only stars
+    are left, and their tables are stored.
     """
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u != v").distinct()
-    edges, before = stored(edges), None
-    while True:
+    edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u != v").distinct())
+    while not are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         up = both.join(least, "u").filter("v > u AND v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = up.groupBy("u").agg(F.min("v").alias("m"))
         down = up.join(low, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         edges = stored(down.filter("u != v").distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
     return stars.union(edges.select("v", "v").distinct())

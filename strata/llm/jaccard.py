@@ -283,7 +283,7 @@ def near_copies(
     right = right.select("head", "grade", "key", F.col("side").alias("part"), F.col("part").alias("other"), F.lit(False).alias("first"))
     more = stored(_multiply(left.unionByName(right), sets, ["head", "grade", "part", "other"], percent))
     if not more.isEmpty():
-        labels = stored(connected_components(links.union(more), "a", "b"))
+        labels = stored(connected_components(labels.union(more), "node", "label"))
 
     named = classes.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     least = named.groupBy("label").agg(F.min("least").alias("component_id"))
