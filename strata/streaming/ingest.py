@@ -5,19 +5,19 @@ time, text); a file source reads them in arrival order.  Each delivery file
 is read whole by one micro-batch, and all jobs give the same final result
 however the deliveries are cut into batches.
 
-Exactly-once results come from two mechanisms:
-
-* Stateless jobs (ingest, late lines, per-file quality counts) write each
-  micro-batch through ``foreachBatch`` into the versioned store, recording
-  the batch id and the files it applied; a batch re-run after a restart
-  finds its id or its files already committed and adds nothing, and a file
-  re-sent later is skipped because its name is already recorded.
-* Stateful jobs (per-date revenue, newest customer record) keep their
-  aggregates in Spark's checkpointed state store and emit changed keys in
-  update mode; the sink appends them as a change log, and readers take each
-  key's newest entry.  Re-sent lines are dropped by
-  ``dropDuplicatesWithinWatermark`` on (file, line), whose state is bounded
-  by a watermark on the arrival time.
+Exactly-once results come from three rules:
+
+* Every micro-batch goes through ``foreachBatch`` into the versioned store,
+  and its commit records the batch id; a batch that runs again after a
+  restart finds its id and adds nothing.  A store and a checkpoint therefore
+  belong together.
+* A sales file counts in its earliest delivery.  Rows and totals are stored
+  with the arrival time of their delivery, and readers take those of the
+  earliest one.  So a delivery may be split over batches, land late or be
+  re-sent at any time, and no line is lost or counted twice.
+* The newest customer records are kept in Spark's checkpointed state store,
+  and changed ones are appended as a change log; readers take each key's
+  greatest entry, which re-sent lines leave as it is.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.dedup import latest_per_key
 from strata.plans import silver
 from strata.plans.bronze import QUARANTINE_COLUMNS
 from strata.plans.bronze import CSV_REJECT_QUARANTINE_SQL, sql_first_delivery_rows
@@ -40,11 +39,10 @@ from strata.schemas import CRM_CUST_INFO, FEED_LINES, column_names
 from strata.sources import feeds as fl
 from strata.sources.store import TableStore, run_root
 
-# Re-sent files arrive within about a month of their first delivery; the
-# watermark keeps de-duplication state for a little longer than that.
-RESEND_WINDOW = "45 days"
 DEFAULT_MAX_DELAY_DAYS = 30
 
+QUALITY_COUNTS = ("data_lines", "rejected", "bad_order_date", "amount_repaired", "price_derived")
+
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Delivered lines as a stream, one or more delivery files per micro-batch."""
@@ -67,20 +65,10 @@ def _feed_rows(batch: DataFrame, feed: str) -> DataFrame:
     return fl.bind(fl.with_file_parts(batch), feed, keep=("file_name", "file_date", "line_no", "received_at", "line"))
 
 
-def _first_delivery_in_batch(batch: DataFrame) -> DataFrame:
-    firsts = batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    return batch.join(firsts, ["file_name", "received_at"], "left_semi")
-
-
-def _new_files(store: TableStore, layer: str, table: str, batch: DataFrame, feed: str) -> list[str]:
-    done = store.loaded_sources(layer, table)
-    names = [r.file_name for r in fl.with_file_parts(batch.select("file_name").distinct()).where(F.col("feed") == feed).collect()]
-    return sorted(n for n in names if n not in done)
-
-
-def _only(batch: DataFrame, files: list[str]) -> DataFrame:
-    spark = batch.sparkSession
-    return batch.join(spark.createDataFrame([(f,) for f in files], "file_name string"), "file_name", "left_semi")
+def earliest_only(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rows of each file's earliest delivery; both frames carry ``file_name`` and ``received_at``."""
+    firsts = deliveries.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    return rows.join(firsts, ["file_name", "received_at"], "left_semi")
 
 
 def _run(query_builder, checkpoint: str, name: str) -> StreamingQuery:
@@ -88,19 +76,22 @@ def _run(query_builder, checkpoint: str, name: str) -> StreamingQuery:
     return q.trigger(availableNow=True).start()
 
 
-# Ingest (append each sales line once), late lines and per-file quality counts.
+# Ingest: sales lines, late lines, per-file quality counts and revenue per order date.
 
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -> None:
     """Apply one micro-batch of delivered lines to the sales tables."""
-    files = _new_files(store, "silver", "sales_stream", batch, "sales_details")
-    if not files:
+    marker = f"batch-{batch_id}"
+    if marker in store.loaded_sources("silver", "sales_stream"):
         return
-    lines = _first_delivery_in_batch(_only(batch, files)).persist()
+    sales_lines = batch.where(fl.feed_of("file_name") == F.lit("sales_details"))
+    arrivals = sales_lines.select("file_name", "received_at").union(_deliveries(store))
+    lines = earliest_only(sales_lines, arrivals).persist()
     bound = _feed_rows(lines, "sales_details").persist()
     try:
+        if lines.isEmpty():
+            return
         accepted = bound.where(F.col("reason").isNull())
         cleaned = silver.clean_sales(accepted, keep=("file_name", "line_no", "received_at"))
-        sales = cleaned.select("file_name", "line_no", *SALES_COLUMNS)
         late = cleaned.where(F.col("sls_order_dt").isNotNull()).select(
             "file_name",
             "line_no",
@@ -109,27 +100,37 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, max_delay_d
             "received_at",
             F.datediff(fl.utc_date("received_at"), F.col("sls_order_dt")).alias("delay_days"),
         ).where(F.col("delay_days") > max_delay_days)
-        counts = per_file_quality(lines, bound, cleaned)
-        rejects = bound.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        sources = tuple(files)
-        staged = [
-            store.stage(sales, "silver", "sales_stream", "append", sources),
-            store.stage(late, "silver", "late_sales_stream", "append", sources),
-            store.stage(counts, "silver", "sales_file_quality", "append", sources),
-            store.stage(rejects, "quarantine", "sales_stream", "append", sources),
-        ]
+        tables = {
+            ("silver", "sales_stream"): cleaned.select("file_name", "line_no", *SALES_COLUMNS, "received_at"),
+            ("silver", "late_sales_stream"): late,
+            ("silver", "sales_file_quality"): per_file_quality(lines, bound, cleaned),
+            ("silver", "daily_revenue"): revenue_per_file(cleaned),
+            ("quarantine", "sales_stream"): bound.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
+        }
+        staged = [store.stage(df, layer, name, "append", (marker,)) for (layer, name), df in tables.items()]
         store.commit(staged, f"stream batch {batch_id}")
     finally:
         bound.unpersist()
         lines.unpersist()
 
 
+def revenue_per_file(cleaned: DataFrame) -> DataFrame:
+    """Totals per delivery and order date, which readers add up."""
+    dated = cleaned.where(F.col("sls_order_dt").isNotNull())
+    return dated.groupBy("file_name", "received_at", F.col("sls_order_dt").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("sls_quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum("sls_sales"), F.lit(0.0)).alias("revenue"),
+    )
+
+
 def per_file_quality(lines: DataFrame, bound: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per delivered file: data lines, rejects, bad order dates, repaired amounts, derived prices.
 
-    Every file of ``lines`` gets a row, also one without data lines.
+    Every file of ``lines`` gets a row, also one without data lines.  ``lines``
+    hold one delivery of each file, or a part of it.
     """
-    files = lines.select("file_name").distinct()
+    files = lines.select("file_name", "received_at").distinct()
     counted = bound.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
     )
@@ -148,8 +149,8 @@ def per_file_quality(lines: DataFrame, bound: DataFrame, cleaned: DataFrame) ->
     out = base.join(flags, "file_name", "left")
     return out.select(
         "file_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("data_lines", "rejected", "bad_order_date", "amount_repaired", "price_derived")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COUNTS],
+        "received_at",
     )
 
 
@@ -159,24 +160,7 @@ def start_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoin
     return _run(writer, checkpoint, "sales_ingest")
 
 
-# Stateful: revenue per order date and newest customer record.
-
-def _deduplicated_sales(stream: DataFrame) -> DataFrame:
-    parts = fl.with_file_parts(stream).where(F.col("feed") == F.lit("sales_details"))
-    unique = parts.withWatermark("received_at", RESEND_WINDOW).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    bound = fl.bind(unique, "sales_details", keep=("file_name", "line_no", "received_at"))
-    return silver.clean_sales(bound.where(F.col("reason").isNull()), keep=("file_name", "line_no", "received_at"))
-
-
-def daily_revenue_stream(stream: DataFrame) -> DataFrame:
-    """Running totals per order date (update mode)."""
-    sales = _deduplicated_sales(stream).where(F.col("sls_order_dt").isNotNull())
-    return sales.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("sls_quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum("sls_sales"), F.lit(0.0)).alias("revenue"),
-    )
-
+# Stateful: newest customer record.
 
 def customer_latest_stream(stream: DataFrame) -> DataFrame:
     """Newest raw record per customer id so far (update mode).
@@ -206,17 +190,15 @@ def start_stateful(stream: DataFrame, store: TableStore, layer: str, table: str,
     return _run(writer, checkpoint, table)
 
 
-def latest_entries(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's entry from the newest batch of a change log."""
-    return latest_per_key(changelog, keys, ["_batch"]).drop("_batch")
-
+SALES_STREAM_SCHEMA = T.StructType([*SALES_INCREMENTAL_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
 
 DAILY_REVENUE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
     T.StructField("order_date", T.DateType()),
     T.StructField("lines", T.LongType()),
     T.StructField("units", T.LongType()),
     T.StructField("revenue", T.DoubleType()),
-    T.StructField("_batch", T.LongType()),
 ])
 
 LATE_SALES_SCHEMA = T.StructType([
@@ -230,13 +212,35 @@ LATE_SALES_SCHEMA = T.StructType([
 
 FILE_QUALITY_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
-    *[T.StructField(c, T.LongType()) for c in ("data_lines", "rejected", "bad_order_date", "amount_repaired", "price_derived")],
+    *[T.StructField(c, T.LongType()) for c in QUALITY_COUNTS],
+    T.StructField("received_at", T.TimestampType()),
 ])
 
 
+def _deliveries(store: TableStore) -> DataFrame:
+    """File name and arrival of every stored sales delivery."""
+    return store.read("silver", "sales_file_quality", FILE_QUALITY_SCHEMA).select("file_name", "received_at")
+
+
+def sales_view(store: TableStore) -> DataFrame:
+    """Every sales line once."""
+    rows = earliest_only(store.read("silver", "sales_stream", SALES_STREAM_SCHEMA), _deliveries(store))
+    return rows.select(*SALES_INCREMENTAL_SCHEMA.names)
+
+
+def late_sales_view(store: TableStore) -> DataFrame:
+    rows = earliest_only(store.read("silver", "late_sales_stream", LATE_SALES_SCHEMA), _deliveries(store))
+    return rows.select(*LATE_SALES_SCHEMA.names)
+
+
+def file_quality_view(store: TableStore) -> DataFrame:
+    parts = earliest_only(store.read("silver", "sales_file_quality", FILE_QUALITY_SCHEMA), _deliveries(store))
+    return parts.groupBy("file_name").agg(*[F.sum(c).alias(c) for c in QUALITY_COUNTS])
+
+
 def daily_revenue_view(store: TableStore) -> DataFrame:
-    log = store.read("silver", "daily_revenue", DAILY_REVENUE_SCHEMA)
-    return latest_entries(log, ["order_date"]).select("order_date", "lines", "units", "revenue")
+    parts = earliest_only(store.read("silver", "daily_revenue", DAILY_REVENUE_SCHEMA), _deliveries(store))
+    return parts.groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("lines", "units", "revenue")])
 
 
 def customer_latest_view(store: TableStore) -> DataFrame:
@@ -256,25 +260,24 @@ def _store_and_checkpoint(spark: SparkSession, name: str, store_root: str | None
 def stream_sales_ingest(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     store, ck = _store_and_checkpoint(spark, "stream-ingest", store_root)
     start_ingest(spark, table_as_landing(source_dir), store, ck).awaitTermination()
-    return store.read("silver", "sales_stream", SALES_INCREMENTAL_SCHEMA)
+    return sales_view(store)
 
 
 def stream_late_sales(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     store, ck = _store_and_checkpoint(spark, "stream-ingest", store_root)
     start_ingest(spark, table_as_landing(source_dir), store, ck).awaitTermination()
-    return store.read("silver", "late_sales_stream", LATE_SALES_SCHEMA)
+    return late_sales_view(store)
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     store, ck = _store_and_checkpoint(spark, "stream-ingest", store_root)
     start_ingest(spark, table_as_landing(source_dir), store, ck).awaitTermination()
-    return store.read("silver", "sales_file_quality", FILE_QUALITY_SCHEMA)
+    return file_quality_view(store)
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    store, ck = _store_and_checkpoint(spark, "stream-revenue", store_root)
-    stream = daily_revenue_stream(delivery_stream(spark, table_as_landing(source_dir)))
-    start_stateful(stream, store, "silver", "daily_revenue", ck).awaitTermination()
+    store, ck = _store_and_checkpoint(spark, "stream-ingest", store_root)
+    start_ingest(spark, table_as_landing(source_dir), store, ck).awaitTermination()
     return daily_revenue_view(store)
 
 
