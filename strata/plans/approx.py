@@ -8,8 +8,9 @@
 * Heavy hitters are exact counts: a grouped count combines map-side, so a
   product on a tenth of all lines costs one row per partition, as cheap as a
   sketch and without its error.
-* Sampling keeps each row independently with a per-stratum probability from
-  a seeded ``rand``; nothing is collected.
+* Sampling keeps each row independently with a per-stratum probability: a
+  hash of the seed and the row's place in its file decides, so the sample
+  does not depend on how files are split into tasks.
 * Price medians are exact and skew-safe: prices are first counted per
   (product, price), and the medians are found on those counts with a
   running sum, so a hot product never has its lines gathered in one buffer.
@@ -17,7 +18,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from strata.functions.keys import norm_key
 from strata.plans import silver
 from strata.plans.analytics import month_of, rollup_orders
 from strata.plans.sqlref import with_ctes
+from strata.schemas import SILVER_SALES_DETAILS, column_names
 from strata.sources.tables import read_raw
 
 DEFAULT_RSD = 0.01
@@ -71,12 +73,17 @@ def fraction_for(stratum: Column, fraction: float | Mapping[object, float]) -> C
     return expr
 
 
-def stratified_sample(df: DataFrame, stratum: Column, fraction: float | Mapping[object, float], seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, stratum: Column, fraction: float | Mapping[object, float], row_id: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Bernoulli sample: each row kept independently with its stratum's probability.
 
-    The same seed over the same input gives the same sample.
+    The columns ``row_id`` tell rows apart.  The same seed over the same rows
+    gives the same sample, whatever their order or partitioning.
     """
-    return df.where(F.rand(seed) < fraction_for(stratum, fraction))
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_id), F.lit(steps)) / F.lit(float(steps))
+    return df.where(draw < fraction_for(stratum, fraction))
 
 
 def weighted_median(df: DataFrame, groups: list[str], value: str, weight: str) -> DataFrame:
@@ -135,9 +142,11 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_sales_by_year(
     spark: SparkSession, source_dir: str, fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    sales = silver.silver_sales(spark, source_dir)
-    year = F.year("sls_order_dt")
-    return stratified_sample(sales.select(year.alias("order_year"), *sales.columns), F.col("order_year"), fraction, seed)
+    place = ("_metadata.file_name", "_metadata.row_index")
+    sales = silver.clean_sales(read_raw(spark, source_dir, "crm_sales_details"), keep=place)
+    sales = sales.withColumn("order_year", F.year("sls_order_dt"))
+    kept = stratified_sample(sales, F.col("order_year"), fraction, ("file_name", "row_index"), seed)
+    return kept.select("order_year", *column_names(SILVER_SALES_DETAILS))
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

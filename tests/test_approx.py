@@ -59,8 +59,14 @@ def test_heavy_hitters_bounds(spark, medium):
 
 def test_sample_is_bounded_and_repeatable(spark, medium):
     a = approx.sample_sales_by_year(spark, medium, 0.05, seed=3)
-    b = approx.sample_sales_by_year(spark, medium, 0.05, seed=3)
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    first = sorted(map(tuple, a.collect()), key=repr)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        again = sorted(map(tuple, approx.sample_sales_by_year(spark, medium, 0.05, seed=3).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert first == again
     strata = {r[0]: r[1] for r in silver.silver_sales(spark, medium).groupBy(F.year("sls_order_dt")).count().collect()}
     kept = {r[0]: r[1] for r in a.groupBy("order_year").count().collect()}
     for year, n in strata.items():
