@@ -11,10 +11,12 @@ works on blocks of that product and never forms pairs that cannot be similar:
 3. Rows of similar size that share such an n-gram meet in a group, cut into blocks
    of bounded size. A task multiplies one block, adds up overlaps column block by
    column block, and drops pairs whose overlap is below the bound that their sizes set.
-4. Only in groups of several blocks, rows that are not yet connected with the group's
-   first row are multiplied with the other blocks too. Rows connected with it need no
-   further comparison with each other.
-5. Connected components of the links found name the groups of near copies.
+4. A row first meets only the group with which it shares most of these n-grams. Groups
+   whose rows are all connected with the group's first row by then need no comparison;
+   the others are multiplied whole.
+5. Only in groups of several blocks, rows that are not yet connected with the group's
+   first row are multiplied with the other blocks too.
+6. Connected components of the links found name the groups of near copies.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -221,6 +223,33 @@ def _multiply(members: DataFrame, sets: DataFrame, by: list[str], percent: int)
     return members.join(sets, "key").groupBy(*by).applyInArrow(run, "a long, b long")
 
 
+def _every_part() -> Column:
+    """One row for each block of a group."""
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+
+def _in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Number each group's blocks; a group's first row belongs to all of them and has no part of its own."""
+    sized = members.join(classes.select("key", "n"), "key")
+    parts = sized.groupBy("head", "grade").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("key", "head"), F.col("parts")).cast("int")
+    return stored(members.join(parts, ["head", "grade"]).withColumn("part", F.when(F.col("key") != F.col("head"), part)))
+
+
+def _links_in_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between rows of the same block, the group's first row included."""
+    heads_too = placed.filter("part IS NULL").withColumn("part", _every_part())
+    single = placed.filter("part IS NOT NULL").unionByName(heads_too).withColumn("first", F.lit(False))
+    return stored(_multiply(single, sets, ["head", "grade", "part"], percent))
+
+
+def _with_connection(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add whether a row is not yet connected with its group's first row, as ``first``."""
+    own = members.join(labels.withColumnsRenamed({"node": "key", "label": "own"}), "key", "left")
+    both = own.join(labels.withColumnsRenamed({"node": "head", "label": "theirs"}), "head", "left")
+    return both.withColumn("first", ~F.coalesce(F.col("own") == F.col("theirs"), F.lit(False))).drop("own", "theirs")
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -257,27 +286,23 @@ def near_copies(
     smallest_partner = F.ceil(F.col("n") * percent / 100)
     enough = shares.groupBy("key", "grade").agg(F.sum("grams").alias("grams")).join(classes.select("key", "n"), "key")
     enough = enough.filter(F.col("grams") >= 1 + F.floor(smallest_partner * (100 - percent) / 400)).select("key", "grade")
-    members = stored(shares.join(enough, ["key", "grade"]).select("head", "grade", "key"))
+    members = stored(shares.join(enough, ["key", "grade"]).select("head", "grade", "key", "grams"))
 
     wanted = stored(members.select("key").distinct().join(classes.select("key", F.col("least").alias("id")), "key"))
     sets = stored(_full_sets(texts, width, wanted))
 
-    sized = members.join(classes.select("key", "n"), "key")
-    parts = sized.groupBy("head", "grade").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("key", "head"), F.col("parts")).cast("int")
-    placed = stored(members.join(parts, ["head", "grade"]).withColumn("part", F.when(F.col("key") != F.col("head"), part)))
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    heads_too = placed.filter("part IS NULL").withColumn("part", everywhere)
-    single = placed.filter("part IS NOT NULL").unionByName(heads_too).withColumn("first", F.lit(False))
-    links = stored(_multiply(single, sets, ["head", "grade", "part"], percent))
+    most = F.max_by(F.struct("head", "grade"), F.struct("grams", "grade", "head"))
+    nearest = members.groupBy("key").agg(most.alias("group")).select("group.head", "group.grade", "key")
+    nearest = stored(nearest.union(nearest.select("head", "grade", "head")).distinct())
+    labels = stored(connected_components(_links_in_blocks(_in_blocks(nearest, classes), sets, percent), "a", "b"))
 
-    labels = stored(connected_components(links, "a", "b"))
-    split = placed.filter("parts > 1 AND part IS NOT NULL")
-    split = split.join(labels.withColumnsRenamed({"node": "key", "label": "own"}), "key", "left")
-    split = split.join(labels.withColumnsRenamed({"node": "head", "label": "theirs"}), "head", "left")
-    split = stored(split.withColumn("first", ~F.coalesce(F.col("own") == F.col("theirs"), F.lit(False))).select("head", "grade", "key", "parts", "part", "first"))
+    unsettled = _with_connection(members.filter("key != head"), labels).filter("first").select("head", "grade").distinct()
+    placed = _in_blocks(members.drop("grams").join(unsettled, ["head", "grade"], "left_semi"), classes)
+    links = _links_in_blocks(placed, sets, percent)
+    labels = stored(connected_components(labels.union(links), "node", "label"))
+    split = stored(_with_connection(placed.filter("parts > 1 AND part IS NOT NULL"), labels))
     apart = split.filter("first")
-    left = apart.withColumn("other", everywhere).filter("part != other").select("head", "grade", "key", "part", "other", "first")
+    left = apart.withColumn("other", _every_part()).filter("part != other").select("head", "grade", "key", "part", "other", "first")
     sides = apart.select("head", "grade", F.col("part").alias("side")).distinct()
     right = split.join(sides, ["head", "grade"]).filter("part != side")
     right = right.select("head", "grade", "key", F.col("side").alias("part"), F.col("part").alias("other"), F.lit(False).alias("first"))
