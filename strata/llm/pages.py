@@ -9,6 +9,7 @@ decide for itself.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,82 +24,163 @@ BLOCK_TAGS = frozenset(
 #: Of these, the ones that can hold an article.
 CONTAINERS = frozenset("article body div main section table tbody td tr".split())
 #: Elements whose text never belongs to the article.
-SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words in a class or id that mark such elements.
+SKIPPED = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Words in a class or id that mark such elements, unless they are wrapped around the article.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu nav navbar navigation newsletter notice popup promo related replies responses share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, the ones of reader comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies responses".split())
+#: Names that tell what else a page has, such as has-sidebar.
+OTHER_PARTS = re.compile(r"\b(?:has|no|with|without)(?:[-_]|(?=[A-Z]))\S*")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose end tag may be missing; the next one of the group ends them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+#: Blocks that belong to the article wherever they are.
+PROSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
 #: A page votes for the deepest container with this share of its text.
 SHARE = 0.6
 
 
+@lru_cache(maxsize=4096)
+def marks(names: str) -> frozenset[str]:
+    """The words in an element's names that mark it as no part of the article."""
+    plain = re.sub(r"([a-z])([A-Z])", r"\1 \2", OTHER_PARTS.sub("", names)).lower()
+    return SKIPPED_NAMES.intersection(re.findall(r"[a-z]+", plain))
+
+
+class Element:
+    """A container or marked element, with what it holds: characters outside links, articles, main elements and titles."""
+
+    __slots__ = ("parent", "path", "marked", "comments", "in_marked", "above", "left_out", "prose", "articles", "mains", "titles")
+
+    def __init__(self, parent: Element | None, step: str | None = None, marked: bool = False, comments: bool = False) -> None:
+        self.parent, self.marked, self.comments, self.left_out = parent, marked, comments, False
+        self.path: tuple[str, ...] = (parent.path if parent else ()) + ((step,) if step else ())
+        self.in_marked = marked or bool(parent and parent.in_marked)
+        self.above = parent.above + (parent.articles > 0) if parent else 0  # articles around it
+        self.prose = self.articles = self.mains = self.titles = 0
+
+
 class PageText(HTMLParser):
-    """Splits a page into blocks: (path of containers, text), without skipped elements."""
+    """Splits a page into blocks: (path of containers, text, whether a heading or paragraph), without skipped elements."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str | None, bool]] = []  # tag, path if a container, skipped
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.text: list[str] = []
+        self.elements = [Element(None)]
+        self.open: list[tuple[str, Element | None]] = []  # tag, None if skipped
+        self.found: list[tuple[Element, list[tuple[Element, str]], bool]] = []
+        self.text: list[tuple[Element, str]] = []
+        self.tag, self.in_link = "", False
         self.feed(html)
         self.close()
         self._end_block()
+        self._leave_out()
+        self.blocks: list[tuple[tuple[str, ...], str, bool]] = []
+        for element, parts, prose in self.found:
+            if text := " ".join("".join(part for own, part in parts if not own.left_out).split()):
+                self.blocks.append((element.path, text, prose))
+
+    def _here(self) -> Element | None:
+        return self.open[-1][1] if self.open else self.elements[0]
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((tuple(path for _, path, _ in self.open if path), text))
-        self.text = []
+        if self.text:
+            self.found.append((self._here() or self.text[-1][0], self.text, self.tag in PROSE_TAGS))
+            self.text = []
 
     def _skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED or any(name == "hidden" for name, _ in attrs):
             return True
         if tag == "header":  # an article's own header holds its title
-            return not any(t in ("article", "main") for t, _, _ in self.open)
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        return tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES & set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
+            return not any(t in ("article", "main") for t, _ in self.open)
+        return tag == "label" and any(t == "form" for t, _ in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-        if tag == "br":
-            self.text.append(" ")
+            self.tag, self.in_link = tag, False
+        here = self._here()
+        if tag == "br" and here:
+            self.text.append((here, " "))
         if tag in VOID:
             return
         if tag in ENDED_BY and self.open and self.open[-1][0] in ENDED_BY[tag]:
             self.open.pop()
-        skipped = bool(self.open and self.open[-1][2]) or self._skips(tag, attrs)
-        if tag in CONTAINERS or skipped or tag in ENDED_BY or tag == "header":
-            path = None
+            here = self._here()
+        if here is None or self._skips(tag, attrs):
+            self.open.append((tag, None))
+            return
+        if tag == "a":
+            self.in_link = True
+        elif tag == "h1":
+            here.titles += 1
+        found: frozenset[str] = frozenset()
+        if attrs and tag not in ("html", "body", "article", "main"):
+            found = marks(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")))
+        marked = bool(found) or tag == "form"
+        if tag in CONTAINERS or marked:
+            step = None
             if tag in CONTAINERS:
                 classes = re.sub(r"\d+", "", dict(attrs).get("class") or "").split()
-                path = ".".join([tag, *sorted(classes)])
-            self.open.append((tag, path, skipped))
+                step = ".".join([tag, *sorted(classes)])
+            here = Element(here, step, marked, bool(found & COMMENT_NAMES))
+            here.articles, here.mains = int(tag in ("article", "main")), int(tag == "main")
+            here.titles = int(tag == "h1")
+            self.elements.append(here)
+        if tag in CONTAINERS or marked or tag in ENDED_BY or tag in ("header", "form"):
+            self.open.append((tag, here))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
+            self.tag = ""
+        if tag == "a":
+            self.in_link = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        if here := self._here():
+            self.text.append((here, data))
+            if not self.in_link:
+                here.prose += len(data.strip())
+
+    def _leave_out(self) -> None:
+        """Leave out marked elements with all they hold, but not those around the article."""
+        if not any(x.marked for x in self.elements):
+            return
+        unmarked = sum(x.prose for x in self.elements if not x.in_marked)
+        for x in reversed(self.elements[1:]):
+            x.parent.prose += x.prose
+            x.parent.articles += x.articles
+            x.parent.mains += x.mains
+            x.parent.titles += x.titles
+        for x in self.elements[1:]:
+            x.left_out = x.parent.left_out or (x.marked and not self._wraps_article(x, unmarked))
+
+    def _wraps_article(self, x: Element, unmarked: int) -> bool:
+        page = self.elements[0]
+        most = 2 * x.prose > page.prose
+        if x.mains or (most and x.titles):
+            return True
+        if page.articles > x.articles + x.above:  # the article is elsewhere, these are comments or teasers
+            return False
+        if x.articles and not x.above:
+            return x.prose >= unmarked
+        return most and not x.comments and (not page.titles or x.prose > 10 * unmarked)
 
     def proposal(self) -> str | None:
         """The path of the deepest container that holds most of the page's text."""
         sizes: dict[tuple[str, ...], int] = {}
-        for path, text in self.blocks:
+        for path, text, _ in self.blocks:
             for depth in range(1, len(path) + 1):
                 sizes[path[:depth]] = sizes.get(path[:depth], 0) + len(text)
-        total = sum(len(text) for _, text in self.blocks)
+        total = sum(len(text) for _, text, _ in self.blocks)
         good = [path for path, size in sizes.items() if size >= SHARE * total]
         return ">".join(max(good, key=len)) if good else None
 
@@ -106,7 +188,7 @@ class PageText(HTMLParser):
         """The blocks inside a container path; if the page has none, those of its own proposal."""
         for chosen in (path, self.proposal()):
             steps = tuple(chosen.split(">")) if chosen else ()
-            found = [text for own, text in self.blocks if own[: len(steps)] == steps]
+            found = [text for own, text, _ in self.blocks if own[: len(steps)] == steps]
             if found:
                 return "\n".join(found)
         return ""
@@ -116,7 +198,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """Add the article's text to web pages, as text.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out. Character references are decoded, white space inside a block
+    comments are left out, but not an element around the article that is only named after
+    one of these, or a form around the whole page. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined by line feeds in page order. Nothing else is
     dropped. Null, empty and textless pages give an empty text. Pages without a host in
     their address vote together. Rows that repeat are read like any other, and all columns
@@ -132,8 +215,10 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         return pd.Series([PageText(x).read(p) if x else "" for x, p in zip(html, path, strict=True)], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    votes = pages.select(host.alias("host"), propose(html_col).alias("path")).filter("path IS NOT NULL").groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+    votes = pages.select(host.alias("host"), propose(html_col).alias("path")).groupBy("host", "path").count()
+    # a filter on the path would move below the count and parse every page once more
+    vote = F.when(F.col("path").isNotNull(), F.struct("count", "path"))
+    winners = votes.groupBy("host").agg(F.max_by("path", vote).alias("path"))
     own = pages.select(F.struct("*").alias("page"), host.alias("host")).join(winners, "host", "left")
     columns = [F.col("page")[name].alias(name) for name in pages.columns if name != "text"]
     return own.select(*columns, read(F.col("page")[html_col], "path").alias("text"))
