@@ -1,9 +1,10 @@
 """Main text of web pages, by the layout that a host's pages have in common.
 
-Each page proposes the container that holds most of its text outside menus, headers
-and the like, as a path of tags and classes without digits. The path with most votes
+Each page proposes the container of its article, as a path of tags and classes without
+digits: the article or main element around most of its text, or else the outermost
+container that also holds the page's headings and paragraphs. The path with most votes
 of a host's pages wins and is used to read all of them, so that one odd page doesn't
-decide for itself.
+decide for itself. A page whose own container holds more text is read by that one.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 #: Blocks that belong to the article wherever they are.
 PROSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
-#: A page votes for the deepest container with this share of its text.
+#: The article is looked for around the deepest container with this share of the page's text.
 SHARE = 0.6
 
 
@@ -175,23 +176,31 @@ class PageText(HTMLParser):
         return most and not x.comments and (not page.titles or x.prose > 10 * unmarked)
 
     def proposal(self) -> str | None:
-        """The path of the deepest container that holds most of the page's text."""
+        """The path of the container that holds the page's article; empty for the whole page."""
         sizes: dict[tuple[str, ...], int] = {}
         for path, text, _ in self.blocks:
             for depth in range(1, len(path) + 1):
                 sizes[path[:depth]] = sizes.get(path[:depth], 0) + len(text)
         total = sum(len(text) for _, text, _ in self.blocks)
-        good = [path for path, size in sizes.items() if size >= SHARE * total]
-        return ">".join(max(good, key=len)) if good else None
+        if not total:
+            return None
+        inner = max((path for path, size in sizes.items() if size >= SHARE * total), key=len, default=())
+        for depth, step in enumerate(inner, start=1):
+            if step.split(".")[0] in ("article", "main"):
+                return ">".join(inner[:depth])
+        outer = inner[: 2 if inner and inner[0].split(".")[0] == "body" else 1]
+        if any(prose and path[: len(outer)] != outer for path, _, prose in self.blocks):
+            outer = outer[:-1]
+        return ">".join(outer)
 
     def read(self, path: str | None) -> str:
-        """The blocks inside a container path; if the page has none, those of its own proposal."""
+        """The blocks inside a container path, or inside the page's own proposal if these are more text."""
+        texts = []
         for chosen in (path, self.proposal()):
-            steps = tuple(chosen.split(">")) if chosen else ()
-            found = [text for own, text, _ in self.blocks if own[: len(steps)] == steps]
-            if found:
-                return "\n".join(found)
-        return ""
+            if chosen is not None:
+                steps = tuple(chosen.split(">")) if chosen else ()
+                texts.append("\n".join(text for own, text, _ in self.blocks if own[: len(steps)] == steps))
+        return max(texts, key=len, default="")
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
