@@ -18,16 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import stored
 from strata.llm.words import blocks, buffers, mix
 
 #: Bytes in an n-gram.
 GRAM = 5
 #: Cells of the filters, and lookups for each n-gram.
 CELLS, LOOKUPS = 1 << 20, 3
-#: Labelled texts per language to learn from, about: a random share of the rows is read.
+#: Different labelled texts per language to learn from, about: a random share of them is read.
 SAMPLE = 1000
 #: A language holds an n-gram that this share of its sampled texts contain, two at least.
 LEAST_SHARE = 0.004
+#: With fewer sampled texts than this, one that contains the n-gram is enough.
+FEW = 10
 
 #: Letters lower-cased, other ASCII characters turned into spaces.
 LETTERS = np.arange(256, dtype=np.uint8)
@@ -100,16 +103,17 @@ class LanguageFilters:
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageFilters:
     """Learn every language of lang_col from about sample random texts each.
 
-    Rows without text or language are ignored. Without any labelled text there is no
+    Copies of a text count once. Rows without text or language are ignored. Without any labelled text there is no
     language, and every text is undetermined.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: row["count"] for row in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample / sizes[lang]))]) if languages else None
     if share is None:
         return LanguageFilters([], np.zeros((1, CELLS), np.uint8), np.zeros(0))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    chosen = stored(rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).distinct())
+    sampled = {row["lang"]: row["count"] for row in chosen.groupBy("lang").count().collect()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +127,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram)), pa.array(gram.view(np.int64)), pa.array(texts)], ["lang", "gram", "texts"])
 
     counted = chosen.mapInArrow(run, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
-    least = F.greatest(F.lit(2.0), LEAST_SHARE * F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(min(sample, sizes[lang])))])[F.col("lang")])
+    least = F.create_map(*[F.lit(x) for lang, n in sampled.items() for x in (lang, max(1.0 if n < FEW else 2.0, LEAST_SHARE * n))])[F.col("lang")]
     kept: dict[str, list[int]] = {lang: [] for lang in languages}
     for row in counted.filter(F.col("texts") >= least).select("lang", "gram").collect():
         kept[row["lang"]].append(row["gram"])
