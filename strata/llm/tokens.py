@@ -2,7 +2,8 @@
 
 The tokenizer splits text into pieces before it encodes them, and a piece's ids don't
 depend on its neighbours. Texts are cut at places that always separate two pieces; each
-distinct part is encoded once and looked up afterwards.
+distinct part is encoded once and looked up afterwards. Tokens that were added to the
+tokenizer, such as <|endoftext|>, are found before that split and are never cut.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class PartTokenizer:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
         self.forget()
 
     def forget(self) -> None:
@@ -55,6 +57,17 @@ class PartTokenizer:
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.start, self.length = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where parts begin; an added token stays in one part with the characters beside it."""
+        start, text = part_starts(data, offsets), data.tobytes()
+        cut = np.ones(len(start), bool)
+        for token in self.added:
+            at = text.find(token)
+            while at >= 0:
+                cut[np.searchsorted(start, at) : np.searchsorted(start, at + len(token), side="right")] = False
+                at = text.find(token, at + 1)
+        return start if cut.all() else np.unique(np.concatenate([start[cut], offsets[:-1]]))
+
     def _learn(self, hashes: list[int], parts: list[str]) -> None:
         for key, found in zip(hashes, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
             ids, at = found.ids, len(self.known)
@@ -74,7 +87,7 @@ class PartTokenizer:
             return np.empty(0, np.uint32), begins
         if len(self.known) > REMEMBERED:
             self.forget()
-        start = part_starts(data, offsets)
+        start = self._starts(data, offsets)
         start = start[start < len(data)]
         end = np.append(start[1:], len(data))
         hashes, first, part = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
