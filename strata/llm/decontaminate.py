@@ -258,35 +258,58 @@ def remove_benchmark_text(
     start to the last one's end. A document whose hit words are more than max_share of
     its words is dropped. All columns are kept, the other documents unchanged, null and
     empty texts and repeated rows included.
+
+    A larger benchmark is looked for in several passes, as in benchmark_hits(); texts are
+    cut in the last one, when all words hit are known.
     """
+    column, schema = docs.columns.index(text_col), docs.schema
+    hit = "hit" + "_" * max(len(name) for name in docs.columns)  # longer than any name in use
+    frame = docs.select("*", F.lit(None).cast("binary").alias(hit))
+    marked = frame.schema
     for known, last in _parts(benchmark, item_col, item_text_col, width):
-        docs = docs.mapInArrow(_cutting(docs.sparkSession.sparkContext.broadcast(known), docs.columns.index(text_col), max_share), docs.schema)
-        docs = docs if last else stored(docs)
-    return docs
+        shared = docs.sparkSession.sparkContext.broadcast(known)
+        frame = frame.mapInArrow(_cutting(shared, column, max_share, last), schema if last else marked)
+        frame = frame if last else stored(frame)
+    return frame
+
 
+def _cutting(known: Broadcast, column: int, max_share: float, last: bool):
+    """Mark the words hit in the last column, beside those hit before; in the last pass, cut them out instead."""
 
-def _cutting(known: Broadcast, column: int, max_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = buffers(batch.column(column))
+            masks = batch.column(batch.num_columns - 1).to_pylist()
             keep, changed = np.ones(len(batch), bool), {}
             for a, b in blocks(offsets):
                 words = find_words(data, offsets[a : b + 1], ALNUM, FOLD)
                 hit, found = known.value.find(words)
-                for i in found:
+                for i in range(b - a):
+                    if i not in found and masks[a + i] is None:
+                        continue
                     low, high = words.first[i], words.first[i + 1]
-                    own = np.concatenate([[False], hit[low:high], [False]])
+                    own = hit[low:high]
+                    if masks[a + i] is not None:
+                        own = own | np.unpackbits(np.frombuffer(masks[a + i], np.uint8), count=len(own)).astype(bool)
+                    if not last:
+                        masks[a + i] = np.packbits(own).tobytes()
+                        continue
                     keep[a + i] = own.sum() <= max_share * (high - low)
+                    own = np.concatenate([[False], own, [False]])
                     edges = np.flatnonzero(own[1:] != own[:-1])
                     cuts = [(words.start[low + x], words.end[low + y - 1]) for x, y in zip(edges[::2], edges[1::2], strict=True)]
                     ends = [offsets[a + i], *[y for _, y in cuts]], [*[x for x, _ in cuts], offsets[a + i + 1]]
                     changed[a + i] = b"".join(data[x:y].tobytes() for x, y in zip(*ends, strict=True)).decode()
-            columns = list(batch.columns)
+            columns, names = list(batch.columns), batch.schema.names
+            if not last:
+                columns[-1] = pa.array(masks, columns[-1].type)
+                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+                continue
             if changed:
                 texts = columns[column].to_pylist()
                 for row, text in changed.items():
                     texts[row] = text
                 columns[column] = pa.array(texts, columns[column].type)
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays(columns[:-1], names[:-1]).filter(pa.array(keep))
 
     return run
