@@ -24,7 +24,7 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.intervals import next_in_group
 from strata.operators.joins import sized
 from strata.plans import silver
-from strata.plans.bronze import first_deliveries, lines_of, sql_first_delivery_rows
+from strata.plans.bronze import first_deliveries, lines_of, quarantine, sql_first_delivery_rows
 from strata.plans.sqlref import with_ctes
 from strata.schemas import CRM_CUST_INFO, CRM_PRD_INFO, SILVER_SALES_DETAILS, column_names
 from strata.sources import feeds as fl
@@ -40,17 +40,20 @@ SOURCE_BASE = 0
 SOURCE_DELIVERY = 1
 
 
-def delivered_rows(lines: DataFrame, feed: str, files: DataFrame | None = None) -> DataFrame:
-    """Accepted data lines of a feed, each file taken from its first delivery.
+def delivered_lines(lines: DataFrame, feed: str, files: DataFrame | None = None) -> DataFrame:
+    """Lines of a feed, each file taken from its first delivery.
 
-    Adds ``file_name``, ``file_date`` and ``line_no``.  ``files`` optionally
-    restricts the files (a frame with ``file_name``).
+    ``files`` optionally restricts the files (a frame with ``file_name``).
     """
     firsts = first_deliveries(lines).where(F.col("feed") == F.lit(feed))
     if files is not None:
         firsts = firsts.join(files.select("file_name"), "file_name", "left_semi")
-    chosen = lines_of(lines, firsts)
-    bound = fl.bind(chosen, feed, keep=("file_name", "file_date", "line_no"))
+    return lines_of(lines, firsts)
+
+
+def delivered_rows(lines: DataFrame, feed: str, files: DataFrame | None = None) -> DataFrame:
+    """Accepted ones of the delivered lines, typed, with ``file_name``, ``file_date`` and ``line_no``."""
+    bound = fl.bind(delivered_lines(lines, feed, files), feed, keep=("file_name", "file_date", "line_no"))
     return bound.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -74,13 +77,20 @@ def sales_batch(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 
 def append_sales(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Append not-yet-loaded sales files to the stored table; return the whole table."""
+    """Append not-yet-loaded sales files to the stored table; return the whole table.
+
+    Rejected lines go to the quarantine, with their text and reason, in the same commit.
+    """
     applied = store.loaded_sources("silver", "sales_incremental")
     todo = pending_files(lines, "sales_details", applied)
     if todo:
-        spark = lines.sparkSession
-        batch = sales_batch(lines, _files_frame(spark, todo))
-        store.append(batch, "silver", "sales_incremental", tuple(todo), note="sales files")
+        files = _files_frame(lines.sparkSession, todo)
+        tables = {
+            "silver": sales_batch(lines, files),
+            "quarantine": quarantine(delivered_lines(lines, "sales_details", files)),
+        }
+        staged = [store.stage(df, layer, "sales_incremental", "append", tuple(todo)) for layer, df in tables.items()]
+        store.commit(staged, "sales files")
     return store.read("silver", "sales_incremental", SALES_INCREMENTAL_SCHEMA)
 
 

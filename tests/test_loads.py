@@ -116,6 +116,20 @@ def test_sales_append_loads_each_line_once(spark, small):
     assert dupes == 0
 
 
+def test_sales_append_quarantines_rejected_lines(spark):
+    # Made-up deliveries for the test: the second data line has too few fields, and the file is sent twice.
+    import datetime as dt
+    from strata.sources.feeds import expected_header
+    name = "source_crm/sales_details_20260101.csv"
+    text = [expected_header("sales_details"), "SO1,P1,1,20250101,20250102,20250103,10,1,10", "SO2,broken"]
+    rows = [(name, n, line, dt.datetime(2026, 1, day)) for day in (2, 3) for n, line in enumerate(text, start=1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp")
+    store = fresh_store(spark)
+    for _ in range(2):
+        assert incremental.append_sales(store, lines).count() == 1
+        assert [(r.line_no, r.line) for r in store.read("quarantine", "sales_incremental").collect()] == [(3, "SO2,broken")]
+
+
 def test_customer_upsert_one_file_at_a_time_equals_all_at_once(spark, medium):
     lines = read_feed_lines(spark, medium)
     base = read_raw(spark, medium, "crm_cust_info")
@@ -186,7 +200,7 @@ def test_csv_files_load_and_missing_file_stops(spark):
     assert sorted(rows) == [1, 2]
     assert rows[1].cst_firstname == " Ana " and rows[2].cst_create_date is None
     assert not store.exists("bronze", "erp_loc_a101")
-    assert store.read("quarantine", "csv_cust_info").count() == 5
+    assert sorted(r.line for r in store.read("quarantine", "csv_cust_info").collect()) == sorted(BAD)
 
 
 def test_rollback_never_returns_to_a_version_that_was_rolled_back():
