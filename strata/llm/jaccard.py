@@ -156,7 +156,10 @@ def _full_sets(texts: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()), _lists(found)], ["id", "key", "grams"])
 
     sets = texts.mapInArrow(run, "id long, key long, grams array<long>")
-    return sets.join(wanted, ["id", "key"]).dropDuplicates(["key"]).select("key", "grams")
+    named = wanted.select(F.col("key").alias("wanted_key"), F.col("id").alias("wanted_id"))
+    # a text found only in rows without id is wanted by a null id
+    same = (F.col("key") == F.col("wanted_key")) & F.col("id").eqNullSafe(F.col("wanted_id"))
+    return sets.join(named, same).dropDuplicates(["key"]).select("key", "grams")
 
 
 def linked_rows(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
