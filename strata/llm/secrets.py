@@ -68,10 +68,15 @@ def random_strings(n: int) -> list[str]:
 
 
 def ordinary_identifiers(docs: DataFrame, text_col: str = "text", sample: int = 2000) -> list[str]:
-    """Words of about sample random texts, joined in pairs the ways that identifiers are."""
-    total = max(1, docs.count())
-    some = docs.filter(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < min(1.0, sample / total) * (1 << 30))
-    words = F.regexp_extract_all(F.substring(text_col, 1, 2000), F.lit(r"\b([A-Za-z]{2,24})\b"), F.lit(1))
+    """Words of about sample random texts, joined in pairs the ways that identifiers are.
+
+    Copies of a text count once, null texts not at all.
+    """
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).filter("text IS NOT NULL")
+    total = max(1, texts.select("hash").distinct().count())
+    some = texts.filter(F.pmod("hash", F.lit(1 << 30)) < min(1.0, sample / total) * (1 << 30))
+    some = some.select("hash", F.substring("text", 1, 2000).alias("text")).distinct()
+    words = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{2,24})\b"), F.lit(1))
     rows = some.select(F.slice(words, 1, 40).alias("w")).collect()
     out = []
     for row in rows:
