@@ -12,6 +12,7 @@ from strata.llm.jaccard import near_copies
 from strata.llm.languages import identify_language, learn_languages
 from strata.llm.licenses import license_notices
 from strata.llm.lines import shared_line_report
+from strata.llm.manifest import dataset_manifest, digest_text, fold_proof, proof_digest, row_digest
 from strata.llm.packing import pack_documents
 from strata.llm.pages import main_text
 from strata.llm.passages import repeated_passage_report
@@ -76,3 +77,19 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ten best matches among all vectors for every hundredth vector."""
     vectors = _read(spark, source_dir, "embeddings")
     return top_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prove each document's place in the dataset, and find documents that lost their line breaks on delivery.
+
+    Every second document, by a checksum of its id, is checked against a copy without line breaks.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    checked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    delivered = F.when(checked, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = _read(spark, source_dir, "documents")
+    leaves = docs.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, delivered).alias("delivered"))
+    proved = dataset_manifest(leaves, "source", ["doc_id"], "leaf").withColumn("folded_root", fold_proof(F.col("delivered"), F.col("proof")))
+    texts = [digest_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")]
+    proof = digest_text(proof_digest(F.col("proof"))).alias("proof_sha256")
+    return proved.select("doc_id", *texts, proof, digest_text(F.col("folded_root")).alias("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"))
