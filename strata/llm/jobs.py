@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.collocations import collocations
 from strata.llm.decontaminate import benchmark_hits
 from strata.llm.jaccard import near_copies
 from strata.llm.languages import identify_language, learn_languages
@@ -93,3 +94,8 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     texts = [digest_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")]
     proof = digest_text(proof_digest(F.col("proof"))).alias("proof_sha256")
     return proved.select("doc_id", *texts, proof, digest_text(F.col("folded_root")).alias("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def language_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations(_read(spark, source_dir, "documents"), longest=3, least=10, overlap=50, top=2000)
