@@ -25,11 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.sketch import cells, key_filter
 from strata.llm.storage import stored
 from strata.llm.words import FOLD, Words, blocks, buffers, find_words, mix, span_hashes, word_bytes
 
 #: Words that the dictionary holds at most, and the bytes that such a word has at most.
 DICTIONARY, WORD_BYTES = 1 << 20, 32
+#: Cells of the filter of frequent words. With more words per cell, more phrases are counted as text.
+FILTER = 1 << 24
 #: Phrase occurrences counted in one shard, and those that a task holds before it sends its filters.
 SHARD_GRAMS, HELD_GRAMS = 1 << 22, 1 << 23
 
@@ -248,20 +251,22 @@ def _merged_phrases(filters: DataFrame, dictionary, shard_bits: int, least: int)
     return ordered.mapInArrow(run, "lang string, phrase string, f long")
 
 
-def _other_phrases(texts: DataFrame, dictionary, longest: int) -> DataFrame:
-    """Counts of the phrases that hold a word outside the dictionary."""
+def _other_phrases(texts: DataFrame, dictionary, frequent: DataFrame, longest: int) -> DataFrame:
+    """Counts of the phrases of frequent words of which one at least is outside the dictionary."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(key_filter(frequent.select("hash"), FILTER)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, langs, words, hashes, piece in _spoken(batches):
-            numbers, found = dictionary.value.numbers(hashes), []
+            outside, cell, found = dictionary.value.numbers(hashes) == 0, cells(hashes, FILTER), []
+            rare = shared.value[cell >> 3] >> (7 - (cell & 7)) & 1 == 0
             for n in range(2, longest + 1):
                 at = _within(piece, n)
-                key, known = np.full(len(at), n, np.uint64), np.ones(len(at), bool)
+                at = at[np.any([outside[at + i] for i in range(n)], axis=0) & ~np.any([rare[at + i] for i in range(n)], axis=0)]
+                key = np.full(len(at), n, np.uint64)
                 for i in range(n):
                     key = mix(key ^ hashes[at + i])
-                    known &= numbers[at + i] > 0
-                _, first, times = np.unique(key[~known], return_index=True, return_counts=True)
-                at = at[~known][first]
+                _, first, times = np.unique(key, return_index=True, return_counts=True)
+                at = at[first]
                 row = np.searchsorted(words.first, at, side="right") - 1
                 found += [(langs[k], _text(data, words, i, n), f) for k, i, f in zip(row.tolist(), at.tolist(), times.tolist(), strict=True)]
             lang, phrase, f = zip(*found, strict=True) if found else ([], [], [])
@@ -281,7 +286,7 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int, dictionary: int
     shard_bits = max(0, ((occurrences or 0) * (longest - 1) // SHARD_GRAMS).bit_length())
     phrases = _merged_phrases(_phrase_filters(texts, shared, longest, shard_bits), shared, shard_bits, least)
     if known > len(chosen.hashes):
-        phrases = phrases.union(_other_phrases(texts, shared, longest).filter(F.col("f") >= least))
+        phrases = phrases.union(_other_phrases(texts, shared, frequent, longest).filter(F.col("f") >= least))
     return stored(frequent.select("lang", "phrase", "f").union(phrases)), totals
 
 
