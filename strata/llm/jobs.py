@@ -14,6 +14,7 @@ from strata.llm.languages import identify_language, learn_languages
 from strata.llm.licenses import license_notices
 from strata.llm.lines import shared_line_report
 from strata.llm.manifest import dataset_manifest, digest_text, fold_proof, proof_digest, row_digest
+from strata.llm.minhash import similar_texts
 from strata.llm.packing import pack_documents
 from strata.llm.pages import main_text
 from strata.llm.passages import repeated_passage_report
@@ -99,3 +100,8 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the 2,000 phrases of two or three words that hold together best in each language."""
     return collocations(_read(spark, source_dir, "documents"), longest=3, least=10, overlap=50, top=2000)
+
+
+def near_copies_to_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep one document of each group whose sets of five-word n-grams have a Jaccard similarity of 0.85 or more."""
+    return similar_texts(_read(spark, source_dir, "documents"), width=5, percent=85)
