@@ -29,6 +29,8 @@ from strata.session import checkpoint_dir, run_concurrently
 from strata.sources.tables import read_raw
 
 DEFAULT_TOP_K = 5
+# Frequent products of one basket that are paired in one piece.
+BASKET_BLOCK = 500
 DEFAULT_MIN_ORDERS = 20
 DEFAULT_INACTIVE_DAYS = 365
 
@@ -247,26 +249,35 @@ def basket_items(silver_sales: DataFrame) -> DataFrame:
     )
 
 
-def basket_pairs(silver_sales: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
-    """Product pairs bought together in at least ``min_orders`` orders.
+def pair_counts(items: DataFrame, min_orders: int, block: int = BASKET_BLOCK) -> DataFrame:
+    """Product pairs (product_a < product_b) in at least ``min_orders`` of the baskets of ``items``.
 
     A pair cannot occur in more baskets than either product, so products in
-    fewer than ``min_orders`` baskets are dropped before pairs are formed;
-    pairs are then formed only among each basket's frequent products.
+    fewer baskets are dropped before pairs are formed.  A basket of more than
+    ``block`` such products is cut into blocks, and each pair of blocks is
+    joined on its own, so one huge order is spread over tasks.
     """
-    checkpoint_dir(silver_sales.sparkSession)
-    items = basket_items(silver_sales).checkpoint(eager=True)
     per_product = items.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
-    baskets = items.select("order").distinct().count()
     frequent = per_product.where(F.col("_n") >= min_orders).select("product")
     kept = items.join(sized(frequent), "product", "left_semi")
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = a.join(b, (F.col("a.order") == F.col("b.order")) & (F.col("a.product") < F.col("b.product")))
-    counted = pairs.groupBy(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")).agg(
-        F.count(F.lit(1)).alias("orders")
-    ).where(F.col("orders") >= min_orders)
-    counted = counted.join(per_product.withColumnRenamed("product", "product_a"), "product_a")
-    return counted.select(
+    large = kept.groupBy("order").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > block)
+    blocks = F.coalesce(F.ceil(F.col("_size") / block), F.lit(1)).cast("int")
+    placed = kept.join(sized(large), "order", "left").withColumn("_blocks", blocks)
+    placed = placed.withColumn("_own", F.pmod(F.xxhash64("product"), F.col("_blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = placed.select("order", F.col("product").alias("product_a"), F.col("_own").alias("_i"), every.alias("_j"))
+    b = placed.select("order", F.col("product").alias("product_b"), every.alias("_i"), F.col("_own").alias("_j"))
+    pairs = a.join(b, ["order", "_i", "_j"]).where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+
+
+def basket_pairs(silver_sales: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` orders, with support and confidence."""
+    checkpoint_dir(silver_sales.sparkSession)
+    items = basket_items(silver_sales).checkpoint(eager=True)
+    baskets = items.select("order").distinct().count()
+    per_product = items.groupBy(F.col("product").alias("product_a")).agg(F.count(F.lit(1)).alias("_n"))
+    return pair_counts(items, min_orders).join(per_product, "product_a").select(
         "product_a",
         "product_b",
         "orders",

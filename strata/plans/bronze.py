@@ -137,6 +137,23 @@ def bind_all_feeds(lines: DataFrame) -> DataFrame:
     return d.select("feed", *QUARANTINE_COLUMNS[:-1], *typed, fl.reject_reason().alias("reason"))
 
 
+def _load_in_turn(store: TableStore, lines: DataFrame, delivered: set[str], max_errors: int) -> list[FeedResult]:
+    """Load feeds separately, up to the first one that fails."""
+    results: list[FeedResult] = []
+    for feed in FEEDS:
+        start = time.monotonic()
+        if results and results[-1].status != "ok":
+            results.append(FeedResult(feed, "skipped", None, None))
+        elif feed not in delivered:
+            results.append(FeedResult(feed, "failed", None, None, 0.0, "no file was delivered"))
+        else:
+            try:
+                results.append(load_feed(store, lines, feed, max_errors))
+            except Exception as exc:
+                results.append(FeedResult(feed, "failed", None, None, time.monotonic() - start, str(exc)))
+    return results
+
+
 def load_bronze(store: TableStore, lines: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS) -> list[FeedResult]:
     """Refresh the six raw tables from their newest deliveries, in feed order.
 
@@ -166,11 +183,9 @@ def load_bronze(store: TableStore, lines: DataFrame, max_errors: int = DEFAULT_M
             "_accepted",
         ).write.partitionBy("feed", "_accepted").parquet(staging)
         counts = obs.get
-    except Exception as exc:
-        feeds = list(FEEDS)
-        return [FeedResult(feeds[0], "failed", None, None, time.monotonic() - start, str(exc))] + [
-            FeedResult(f, "skipped", None, None) for f in feeds[1:]
-        ]
+    except Exception:
+        # the pass over all feeds does not tell which one failed, so they are loaded one by one
+        return _load_in_turn(store, snapshot, delivered, max_errors)
     results: list[FeedResult] = []
     failed = False
     for feed, table in FEEDS.items():

@@ -10,16 +10,19 @@ provenance (file date, line number) that the merge rules compare, and the
 cleansed table is derived from it.
 
 The store is plain Parquet, which has no row-level ``MERGE``; a merge
-therefore writes a new version of the (deduplicated, one row per key)
-state, and readers switch to it atomically through the commit log.
+rewrites the buckets of the state that hold changed keys, and readers switch
+to them atomically through the commit log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.keys import norm_key
 from strata.operators.dedup import latest_per_key
 from strata.operators.intervals import next_in_group
 from strata.operators.joins import sized
@@ -68,6 +71,41 @@ def _files_frame(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "file_name string")
 
 
+def merge_files(
+    store: TableStore,
+    lines: DataFrame,
+    feed: str,
+    table: str,
+    key: Column,
+    prepare: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    schema: T.StructType,
+    files: list[str] | None = None,
+) -> list[str]:
+    """Merge a feed's delivered files into a stored table, each file once; return the files merged.
+
+    ``files`` limits the merge to those files.  Accepted lines are merged and
+    rejected ones quarantined in the same commit, which also records the files.
+    """
+    applied = store.loaded_sources("silver", table)
+    todo = [f for f in (files if files is not None else pending_files(lines, feed, applied)) if f not in applied]
+    if todo:
+        chosen = delivered_lines(lines, feed, _files_frame(lines.sparkSession, todo))
+        bound = fl.bind(chosen, feed, keep=("file_name", "file_date", "line_no"))
+        accepted = prepare(bound.where(F.col("reason").isNull()).drop("reason"))
+        store.commit([
+            store.stage_merge(accepted, "silver", table, key, combine, schema, tuple(todo)),
+            store.stage(quarantine(chosen), "quarantine", table, "append", tuple(todo)),
+        ], f"{feed} files merged")
+    return todo
+
+
+def seed(store: TableStore, rows: DataFrame, table: str, key: Column, combine: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType) -> None:
+    """Fill a merged table that does not exist yet."""
+    if not store.exists("silver", table):
+        store.commit([store.stage_merge(rows, "silver", table, key, combine, schema)], f"{table} seeded")
+
+
 # Sales: append each file once.
 
 def sales_batch(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -76,18 +114,19 @@ def sales_batch(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return silver.clean_sales(rows, keep=("file_name", "line_no")).select("file_name", "line_no", *SALES_COLUMNS)
 
 
-def append_sales(store: TableStore, lines: DataFrame) -> DataFrame:
+def append_sales(store: TableStore, lines: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Append not-yet-loaded sales files to the stored table; return the whole table.
 
-    Rejected lines go to the quarantine, with their text and reason, in the same commit.
+    ``files`` limits the load to those files.  Rejected lines go to the
+    quarantine, with their text and reason, in the same commit.
     """
     applied = store.loaded_sources("silver", "sales_incremental")
-    todo = pending_files(lines, "sales_details", applied)
+    todo = [f for f in (files if files is not None else pending_files(lines, "sales_details", applied)) if f not in applied]
     if todo:
-        files = _files_frame(lines.sparkSession, todo)
+        chosen = _files_frame(lines.sparkSession, todo)
         tables = {
-            "silver": sales_batch(lines, files),
-            "quarantine": quarantine(delivered_lines(lines, "sales_details", files)),
+            "silver": sales_batch(lines, chosen),
+            "quarantine": quarantine(delivered_lines(lines, "sales_details", chosen)),
         }
         staged = [store.stage(df, layer, "sales_incremental", "append", tuple(todo)) for layer, df in tables.items()]
         store.commit(staged, "sales files")
@@ -140,6 +179,10 @@ CUSTOMER_STATE_SCHEMA = T.StructType([
 ])
 
 
+def _upserted(state: DataFrame, changes: DataFrame) -> DataFrame:
+    return newest_customers(state.unionByName(changes))
+
+
 def upsert_customers(store: TableStore, base: DataFrame, lines: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Merge delivered customer files into the stored customer state.
 
@@ -147,21 +190,14 @@ def upsert_customers(store: TableStore, base: DataFrame, lines: DataFrame, files
     to those files (default: every file not merged before).  Returns the
     cleansed customer table.
     """
-    spark = lines.sparkSession
-    applied = store.loaded_sources("silver", "customer_state")
-    state = store.read("silver", "customer_state", CUSTOMER_STATE_SCHEMA) if store.exists("silver", "customer_state") else None
-    todo = [f for f in (files if files is not None else pending_files(lines, "cust_info", applied)) if f not in applied]
-    if state is None:
-        merged = newest_customers(customer_candidates(base, None))
-        staged = store.stage(merged.select(*column_names(CUSTOMER_STATE_SCHEMA)), "silver", "customer_state", sources=())
-        store.commit([staged], "customer state seeded")
-        state = store.read("silver", "customer_state", CUSTOMER_STATE_SCHEMA)
-    if todo:
-        delivered = delivered_rows(lines, "cust_info", _files_frame(spark, todo))
-        merged = newest_customers(state.unionByName(customer_candidates(None, delivered)))
-        already = tuple(sorted(applied | set(todo)))
-        staged = store.stage(merged.select(*column_names(CUSTOMER_STATE_SCHEMA)), "silver", "customer_state", sources=already)
-        store.commit([staged], "customer files merged")
+    key = F.col("cst_id")
+    candidates = customer_candidates(base, None).where(key.isNotNull())
+    seed(store, candidates, "customer_state", key, _upserted, CUSTOMER_STATE_SCHEMA)
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return customer_candidates(None, rows).where(key.isNotNull())
+
+    merge_files(store, lines, "cust_info", "customer_state", key, prepare, _upserted, CUSTOMER_STATE_SCHEMA, files)
     return customer_view(store)
 
 
@@ -181,19 +217,11 @@ def merge_product_versions(history: DataFrame, delivered: DataFrame) -> DataFram
     return history.select(*PRODUCT_COLUMNS).unionByName(new_rows)
 
 
-def merge_products(store: TableStore, base: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_products(store: TableStore, base: DataFrame, lines: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Merge not-yet-applied product files into the stored raw history; return it cleansed."""
-    spark = lines.sparkSession
-    applied = store.loaded_sources("silver", "product_history")
-    if not store.exists("silver", "product_history"):
-        store.write(base.select(*PRODUCT_COLUMNS), "silver", "product_history", "product history seeded")
-    todo = pending_files(lines, "prd_info", applied)
-    if todo:
-        history = store.read("silver", "product_history", CRM_PRD_INFO)
-        delivered = delivered_rows(lines, "prd_info", _files_frame(spark, todo))
-        merged = merge_product_versions(history, delivered)
-        staged = store.stage(merged, "silver", "product_history", sources=tuple(sorted(applied | set(todo))))
-        store.commit([staged], "product files merged")
+    key = norm_key("prd_key")
+    seed(store, base, "product_history", key, lambda state, rows: state.unionByName(rows), CRM_PRD_INFO)
+    merge_files(store, lines, "prd_info", "product_history", key, lambda rows: rows, merge_product_versions, CRM_PRD_INFO, files)
     return silver.clean_products(store.read("silver", "product_history", CRM_PRD_INFO))
 
 
@@ -245,18 +273,37 @@ def scd2(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(store: TableStore, new_rows: DataFrame) -> DataFrame:
-    """Add new cleansed versions to the stored history and recompute intervals.
+def _history(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    return scd2(stored.select(*CUSTOMER_COLUMNS).unionByName(versions.select(*CUSTOMER_COLUMNS)).distinct())
+
+
+HISTORY_SCHEMA = T.StructType([
+    *CRM_CUST_INFO.fields,
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+    T.StructField("is_current", T.BooleanType()),
+])
 
-    The previous current version of an id is closed by the new version's
-    date.  Returns the whole history.
+
+def _as_history(versions: DataFrame) -> DataFrame:
+    """Versions without intervals yet."""
+    unknown = [F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields[len(CUSTOMER_COLUMNS):]]
+    return versions.select(*CUSTOMER_COLUMNS, *unknown)
+
+
+def merge_history(store: TableStore, base: DataFrame, lines: DataFrame | None = None, files: list[str] | None = None) -> DataFrame:
+    """Merge new cleansed versions into the stored history, closing each customer's previous current version.
+
+    The first run fills the history from ``base`` (raw customer rows);
+    delivered files of ``lines`` are merged once each.  Returns the history.
     """
-    columns = CUSTOMER_COLUMNS
-    versions = new_rows.select(*columns)
-    if store.exists("silver", "customer_history"):
-        versions = store.read("silver", "customer_history").select(*columns).unionByName(versions).distinct()
-    store.write(scd2(versions.distinct()), "silver", "customer_history", "customer history merged")
-    return store.read("silver", "customer_history")
+    key = F.col("cst_id")
+    seed(store, _as_history(customer_versions(base)), "customer_history", key, _history, HISTORY_SCHEMA)
+    if lines is not None:
+        merge_files(
+            store, lines, "cust_info", "customer_history", key, lambda rows: _as_history(customer_versions(rows)), _history, HISTORY_SCHEMA, files
+        )
+    return store.read("silver", "customer_history", HISTORY_SCHEMA)
 
 
 # Jobs over a folder of raw tables.
@@ -281,17 +328,16 @@ def customer_change_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_capture(current, newest_customer_delivery(read_feed_lines(spark, source_dir)))
 
 
-def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scd2(customer_versions(read_raw(spark, source_dir, "crm_cust_info")))
+def customer_history_scd2(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the versions of the raw table into the stored history."""
+    store = TableStore(spark, store_root or run_root(spark, "customer-history"))
+    return merge_history(store, read_raw(spark, source_dir, "crm_cust_info"))
 
 
 def customer_history_merge(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """Seed the stored history from the raw table, then merge delivered customer files."""
+    """Fill the stored history from the raw table, then merge delivered customer files."""
     store = TableStore(spark, store_root or run_root(spark, "customer-history"))
-    merge_history(store, customer_versions(read_raw(spark, source_dir, "crm_cust_info")))
-    lines = read_feed_lines(spark, source_dir)
-    delivered = delivered_rows(lines, "cust_info").select(*CUSTOMER_COLUMNS)
-    return merge_history(store, customer_versions(delivered))
+    return merge_history(store, read_raw(spark, source_dir, "crm_cust_info"), read_feed_lines(spark, source_dir))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.

@@ -31,6 +31,7 @@ from strata.operators.quality import (
 )
 from strata.plans import gold, silver
 from strata.plans.sqlref import with_ctes
+from strata.sources.store import TableStore, run_root
 from strata.sources.tables import read_all_raw, read_raw
 
 DATE_LO = 19000101
@@ -341,9 +342,18 @@ def check_dimension_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
+def quality_report(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = silver.DEFAULT_AS_OF,
+    store_root: str | None = None,
+    run_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Append this run's violations to the stored report, stamped with the run time, and return them."""
     ensure_adaptive(spark)
-    return quality_summary(read_all_raw(spark, source_dir), as_of)
+    store = TableStore(spark, store_root or run_root(spark, "quality"))
+    staged = store_quality_report(store, read_all_raw(spark, source_dir), as_of, run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return spark.read.parquet(staged.path).drop("run_at")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.

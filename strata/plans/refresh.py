@@ -13,6 +13,7 @@ of an earlier refresh for all tables together.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from strata.operators.joins import ensure_adaptive
 from strata.plans import gold, silver
 from strata.plans.sqlref import with_ctes
-from strata.schemas import AUDIT_COLUMN, RAW_TABLES, SILVER_TABLES, TEXT_LIMIT, column_names
+from strata.schemas import AUDIT_COLUMN, GOLD_TABLES, RAW_TABLES, SILVER_TABLES, TEXT_LIMIT, column_names
 from strata.session import run_concurrently
 from strata.sources.store import TableStore, run_root
 from strata.sources.tables import read_all_raw
@@ -54,6 +55,7 @@ class TableResult:
     status: str
     rows: int | None
     error: str | None = None
+    seconds: float = 0.0
 
 
 def with_audit(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -93,15 +95,24 @@ def load_silver(
     cleansed = silver.cleanse_all(raw, as_of)
     cleansed["crm_cust_info"] = silver.purge_null_ids(cleansed["crm_cust_info"])
 
+    seconds: dict[str, float] = {}
+
     def stage(name: str):
+        start = time.monotonic()
+        try:
+            return write(name)
+        finally:
+            seconds[name] = time.monotonic() - start
+
+    def write(name: str):
         schema = T.StructType([*SILVER_TABLES[name].fields, T.StructField(AUDIT_COLUMN, T.TimestampNTZType())])
         return store.stage(with_audit(cleansed[name], loaded_at), "silver", name, schema=schema, text_limit=TEXT_LIMIT)
 
     outcomes = run_concurrently({name: (lambda n=name: stage(n)) for name in RAW_TABLES})
     store.commit([o for o in outcomes.values() if not isinstance(o, Exception)], note)
     return [
-        TableResult("silver", name, "failed", None, str(o)) if isinstance(o, Exception)
-        else TableResult("silver", name, "ok", o.rows)
+        TableResult("silver", name, "failed", None, str(o), seconds[name]) if isinstance(o, Exception)
+        else TableResult("silver", name, "ok", o.rows, None, seconds[name])
         for name, o in outcomes.items()
     ]
 
@@ -114,66 +125,95 @@ def silver_tables(store: TableStore) -> dict[str, DataFrame]:
     }
 
 
-def refresh_warehouse(
+def publish_star(store: TableStore, tables: dict[str, DataFrame], note: str) -> list[TableResult]:
+    """Build the star from cleansed tables and publish its three tables in one commit, or none of them."""
+    start = time.monotonic()
+    seconds: dict[str, float] = {}
+
+    def stage(name: str, df: DataFrame):
+        begun = time.monotonic()
+        try:
+            return store.stage(df, "gold", name)
+        finally:
+            seconds[name] = time.monotonic() - begun
+
+    try:
+        star = gold.build_star(tables)
+    except Exception as exc:
+        return [TableResult("gold", name, "failed", None, str(exc), time.monotonic() - start) for name in GOLD_NAMES]
+    frames = {
+        "dim_customers": gold.publish_customers(star.dim_customers),
+        "dim_products": gold.publish_products(star.dim_products),
+        "fact_sales": star.fact_sales,
+    }
+    outcomes = run_concurrently({name: (lambda n=name: stage(n, frames[n])) for name in GOLD_NAMES})
+    errors = [f"{name}: {o}" for name, o in outcomes.items() if isinstance(o, Exception)]
+    if errors:
+        return [TableResult("gold", name, "failed", None, "; ".join(errors), seconds[name]) for name in GOLD_NAMES]
+    store.commit([outcomes[name] for name in GOLD_NAMES], note)
+    store.publish_together("gold", {name: column_names(GOLD_TABLES[name]) for name in GOLD_NAMES})
+    return [TableResult("gold", name, "ok", outcomes[name].rows, None, seconds[name]) for name in GOLD_NAMES]
+
+
+def refresh_tables(
     store: TableStore, raw: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime
 ) -> list[TableResult]:
-    """Silver load, then the three gold tables built from it, published together."""
-    spark = store.spark
-    ensure_adaptive(spark)
-    ensure_namespaces(spark)
+    """Silver load, then the star built from it; failures are reported and keep the previous tables."""
+    ensure_adaptive(store.spark)
+    ensure_namespaces(store.spark)
     run = f"refresh {uuid.uuid4().hex[:12]}"
     results = load_silver(store, raw, as_of, loaded_at, run)
+    publish_views(store, [("silver", n) for n in RAW_TABLES])
     failed = [r.table_name for r in results if r.status != "ok"]
     if failed:
-        raise RuntimeError(f"silver tables failed, gold not published: {', '.join(failed)}")
-    star = gold.build_star(silver_tables(store))
-    frames = {
-        "dim_customers": gold.publish_customers(star.dim_customers),
-        "dim_products": gold.publish_products(star.dim_products),
-        "fact_sales": star.fact_sales,
-    }
-    outcomes = run_concurrently({name: (lambda n=name: store.stage(frames[n], "gold", n)) for name in GOLD_NAMES})
-    errors = [o for o in outcomes.values() if isinstance(o, Exception)]
+        reason = f"silver tables failed, gold not published: {', '.join(failed)}"
+        return results + [TableResult("gold", name, "failed", None, reason) for name in GOLD_NAMES]
+    return results + publish_star(store, silver_tables(store), run)
+
+
+def refresh_warehouse(
+    store: TableStore, raw: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime
+) -> list[TableResult]:
+    """Refresh all tables; a failure is raised once the others are done."""
+    results = refresh_tables(store, raw, as_of, loaded_at)
+    errors = [f"{r.layer}.{r.table_name}: {r.error}" for r in results if r.status != "ok"]
     if errors:
-        raise errors[0]
-    staged = [outcomes[name] for name in GOLD_NAMES]
-    store.commit(staged, run)
-    publish_views(store, [("silver", n) for n in RAW_TABLES] + [("gold", n) for n in GOLD_NAMES])
-    return results + [TableResult("gold", s.table_name, "ok", s.rows) for s in staged]
+        raise RuntimeError("; ".join(errors))
+    return results
 
 
 ROLLBACK_NOTE = "rollback to "
 
 
-def refresh_runs(store: TableStore) -> list[tuple[str, int]]:
-    """Completed refreshes (note, last commit id), oldest first, without those that a rollback undid."""
+def refresh_runs(store: TableStore) -> list[tuple[int, bool]]:
+    """Refreshes (last commit id, whether gold was published), oldest first, without those that a rollback undid."""
     last: dict[str, int] = {}
-    gold_seen: set[str] = set()
+    complete: set[str] = set()
     undone: list[tuple[int, int]] = []
     for r in store.log():
         note = r["note"] or ""
         if note.startswith("refresh "):
             last[note] = max(last.get(note, 0), r["commit_id"])
             if r["layer"] == "gold":
-                gold_seen.add(note)
+                complete.add(note)
         elif note.startswith(ROLLBACK_NOTE):
             undone.append((int(note.removeprefix(ROLLBACK_NOTE)), r["commit_id"]))
-    runs = sorted(((n, c) for n, c in last.items() if n in gold_seen), key=lambda x: x[1])
-    return [(n, c) for n, c in runs if not any(target < c < at for target, at in undone)]
+    runs = sorted((c, n in complete) for n, c in last.items())
+    return [(c, done) for c, done in runs if not any(target < c < at for target, at in undone)]
 
 
 def rollback(store: TableStore, steps: int = 1) -> int:
-    """Restore silver and gold tables to the refresh ``steps`` before the newest.
+    """Undo the newest refresh, also one that stopped halfway, and restore silver and gold as they were.
 
-    Returns the commit id that was restored.
+    With more ``steps``, earlier complete refreshes are undone too.  Returns
+    the commit id that was restored.
     """
-    runs = refresh_runs(store)
-    if len(runs) <= steps:
+    earlier = [commit for commit, done in refresh_runs(store)[:-1] if done]
+    if len(earlier) < steps:
         raise ValueError("no earlier refresh to restore")
-    target = runs[-1 - steps][1]
-    tables = [("silver", n) for n in RAW_TABLES] + [("gold", n) for n in GOLD_NAMES]
-    store.restore(tables, target, note=f"{ROLLBACK_NOTE}{target}")
-    publish_views(store, tables)
+    target = earlier[-steps]
+    store.restore([("silver", n) for n in RAW_TABLES] + [("gold", n) for n in GOLD_NAMES], target, note=f"{ROLLBACK_NOTE}{target}")
+    publish_views(store, [("silver", n) for n in RAW_TABLES])
     return target
 
 

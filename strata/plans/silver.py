@@ -107,26 +107,28 @@ def clean_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def clean_demographics(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """Strip the NAS id prefix, null future birth dates, map gender synonyms."""
+def clean_demographics(raw: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Strip the NAS id prefix, null future birth dates, map gender synonyms; ``keep`` is carried last."""
     return raw.select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_after("bdate", as_of).alias("bdate"),
         decode("gen", ERP_GENDER).alias("gen"),
+        *keep,
     )
 
 
-def clean_locations(raw: DataFrame) -> DataFrame:
+def clean_locations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove hyphens from ids and turn country codes into names."""
     return raw.select(
         remove_chars("cid", "-").alias("cid"),
         decode_passthrough("cntry", COUNTRY).alias("cntry"),
+        *keep,
     )
 
 
-def clean_categories(raw: DataFrame) -> DataFrame:
+def clean_categories(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The category table, copied unchanged."""
-    return raw.select("id", "cat", "subcat", "maintenance")
+    return raw.select("id", "cat", "subcat", "maintenance", *keep)
 
 
 def cleanse_all(raw: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:

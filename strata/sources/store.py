@@ -9,7 +9,9 @@ record (the three gold tables) change together; and rolling back is a new
 commit that points at earlier folders.  Appending tables (incremental loads)
 commit one folder per batch together with the source files it loaded, so a
 restart skips files whose batch was committed and ignores a batch that was
-not.
+not.  Merged tables are split into buckets by a hash of their key; a merge
+rewrites the buckets that hold changed keys and leaves the others' files as
+they are.
 
 The store never deletes: superseded folders stay until an operator removes
 them.  It assumes one writer at a time per store.
@@ -20,9 +22,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +40,12 @@ LOG_SCHEMA = T.StructType([
     T.StructField("sources", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("buckets", T.ArrayType(T.IntegerType())),
 ])
 
+# Buckets of a merged table. A merge rewrites only the buckets that hold changed keys.
+DEFAULT_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -51,6 +58,7 @@ class Staged:
     mode: str = "replace"
     sources: tuple[str, ...] = ()
     schema_json: str | None = None
+    buckets: tuple[int, ...] | None = None
 
 
 class TableStore:
@@ -89,7 +97,8 @@ class TableStore:
         commit_id = self._next_commit_id()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         records = [
-            (commit_id, now, s.layer, s.table_name, s.mode, s.path, s.rows, list(s.sources), note, s.schema_json)
+            (commit_id, now, s.layer, s.table_name, s.mode, s.path, s.rows, list(s.sources), note, s.schema_json,
+             None if s.buckets is None else list(s.buckets))
             for s in staged
         ]
         self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
@@ -116,12 +125,46 @@ class TableStore:
         """
         if schema is not None:
             df = conform_for_write(df, schema, text_limit)
-        path = f"{self.root}/{layer}/{table_name}/v-{uuid.uuid4().hex}"
+        path = self._new_path(layer, table_name)
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(obs.get.get("rows", 0))
         return Staged(layer, table_name, path, rows, mode, tuple(sources), schema.json() if schema is not None else None)
 
+    def _new_path(self, layer: str, table_name: str) -> str:
+        return f"{self.root}/{layer}/{table_name}/version=v-{uuid.uuid4().hex}"
+
+    def stage_merge(
+        self,
+        changes: DataFrame,
+        layer: str,
+        table_name: str,
+        key: Column,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: T.StructType,
+        sources: tuple[str, ...] = (),
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> Staged:
+        """Merge ``changes`` into a table, rewriting only the buckets their keys fall in.
+
+        ``combine(stored, changes)`` gets the rows of those buckets and returns
+        what they hold from now on; rows of one key are always together, and a
+        key that has changes must keep a row.  Choose ``buckets`` when the table
+        is first merged, so that a bucket makes a file of a fitting size; later
+        merges must use the same number.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        touched = sorted(r[0] for r in changes.select(bucket.alias("bucket")).distinct().collect())
+        path = self._new_path(layer, table_name)
+        if not touched:
+            return Staged(layer, table_name, path, 0, "merge", tuple(sources), schema.json(), ())
+        folders = [f for b, f in self._buckets(self._entries(layer, table_name)).items() if b in touched]
+        stored = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        merged = combine(stored, changes.select(*schema.names)).select(*schema.names).withColumn("bucket", bucket)
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        merged.observe(obs, F.count(F.lit(1)).alias("rows")).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        return Staged(layer, table_name, path, int(obs.get.get("rows", 0)), "merge", tuple(sources), schema.json(), tuple(touched))
+
     def write(
         self,
         df: DataFrame,
@@ -150,9 +193,15 @@ class TableStore:
         last_replace = max((i for i, r in enumerate(rows) if r["mode"] == "replace"), default=None)
         return rows if last_replace is None else rows[last_replace:]
 
+    @staticmethod
+    def _buckets(entries: list[dict]) -> dict[int, str]:
+        """Per bucket of a merged table: the folder that holds its newest rows."""
+        return {b: f"{r['path']}/bucket={b}" for r in entries for b in r["buckets"] or ()}
+
     def paths(self, layer: str, table_name: str, upto: int | None = None) -> list[str]:
         """Folders that make up the table's current (or a past) version."""
-        return [r["path"] for r in self._entries(layer, table_name, upto)]
+        entries = self._entries(layer, table_name, upto)
+        return [r["path"] for r in entries if r["buckets"] is None] + list(self._buckets(entries).values())
 
     def exists(self, layer: str, table_name: str) -> bool:
         return bool(self.paths(layer, table_name))
@@ -167,7 +216,7 @@ class TableStore:
         entries = self._entries(layer, table_name, upto)
         if schema is None and entries and entries[-1].get("schema_json"):
             schema = T.StructType.fromJson(json.loads(entries[-1]["schema_json"]))
-        paths = [e["path"] for e in entries]
+        paths = self.paths(layer, table_name, upto)
         if not paths:
             if schema is None:
                 raise KeyError(f"{layer}.{table_name} has no committed version")
@@ -181,7 +230,11 @@ class TableStore:
         return {s for r in self._entries(layer, table_name) for s in (r["sources"] or [])}
 
     def rows(self, layer: str, table_name: str) -> int:
-        return sum(r["rows"] for r in self._entries(layer, table_name))
+        """Number of rows the table holds; merged tables are counted, others know it from their writes."""
+        entries = self._entries(layer, table_name)
+        if any(r["buckets"] is not None for r in entries):
+            return self.read(layer, table_name).count()
+        return sum(r["rows"] for r in entries)
 
     def commits(self) -> list[int]:
         return sorted({r["commit_id"] for r in self.log()})
@@ -192,12 +245,29 @@ class TableStore:
         for layer, name in tables:
             entries = self._entries(layer, name, commit_id)
             for i, e in enumerate(entries):
-                staged.append(Staged(
-                    layer, name, e["path"], e["rows"], "replace" if i == 0 else "append",
-                    tuple(e["sources"] or ()), e.get("schema_json"),
-                ))
+                mode = "replace" if i == 0 else "append" if e["buckets"] is None else "merge"
+                buckets = None if e["buckets"] is None else tuple(e["buckets"])
+                staged.append(Staged(layer, name, e["path"], e["rows"], mode, tuple(e["sources"] or ()), e.get("schema_json"), buckets))
         return self.commit(staged, note)
 
+    def publish_together(self, layer: str, tables: dict[str, list[str]]) -> None:
+        """Create catalog views ``layer.table`` that all follow the commit log.
+
+        A view asks the log for its table's newest version when it is read, so
+        the one log record that commits several tables switches all their
+        views at once.  Only tables that are replaced as a whole can be
+        published this way.  ``tables`` gives each table's columns.
+        """
+        for name, columns in tables.items():
+            newest = (
+                "SELECT max_by(regexp_extract(path, 'version=([^/]+)', 1), commit_id) "
+                f"FROM parquet.`{self.log_path}` WHERE layer = '{layer}' AND table_name = '{name}'"
+            )
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {', '.join(columns)} "
+                f"FROM parquet.`{self.root}/{layer}/{name}` WHERE version = ({newest})"
+            )
+
     def publish_views(self, tables: list[tuple[str, str]]) -> list[str]:
         """Expose tables as temporary views named ``layer_table`` for SQL users."""
         names = []

@@ -154,9 +154,9 @@ def per_file_quality(lines: DataFrame, bound: DataFrame, cleaned: DataFrame) ->
     )
 
 
-def start_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+def start_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -> StreamingQuery:
     stream = delivery_stream(spark, landing, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(store, df, bid))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(store, df, bid, max_delay_days))
     return _run(writer, checkpoint, "sales_ingest")
 
 
@@ -263,9 +263,9 @@ def stream_sales_ingest(spark: SparkSession, source_dir: str, store_root: str |
     return sales_view(store)
 
 
-def stream_late_sales(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+def stream_late_sales(spark: SparkSession, source_dir: str, store_root: str | None = None, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -> DataFrame:
     store, ck = _store_and_checkpoint(spark, "stream-ingest", store_root)
-    start_ingest(spark, table_as_landing(source_dir), store, ck).awaitTermination()
+    start_ingest(spark, table_as_landing(source_dir), store, ck, max_delay_days=max_delay_days).awaitTermination()
     return late_sales_view(store)
 
 

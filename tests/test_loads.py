@@ -212,4 +212,4 @@ def test_rollback_never_returns_to_a_version_that_was_rolled_back():
             return self.rows
 
     good_bad_back_bad = Log(["refresh good", "refresh bad", "rollback to 1", "refresh worse"])
-    assert refresh.refresh_runs(good_bad_back_bad) == [("refresh good", 1), ("refresh worse", 4)]
+    assert refresh.refresh_runs(good_bad_back_bad) == [(1, True), (4, True)]
