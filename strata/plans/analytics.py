@@ -341,33 +341,33 @@ def cost_changes(raw_products: DataFrame) -> DataFrame:
 
 # Jobs over a folder of raw tables.
 
-def _star(spark: SparkSession, source_dir: str, version: str = "latest") -> gold.Star:
-    ensure_adaptive(spark)
-    return gold.star_from_raw(spark, source_dir, version=version)
+def _star(spark: SparkSession, source_dir: str, dimension: str, version: str = "latest") -> gold.Star:
+    """A star with only the dimension that a report needs."""
+    return gold.star_from_raw(spark, source_dir, version=version, dimensions=(dimension,))
 
 
 def sales_by_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return by_month_category(_star(spark, source_dir))
+    return by_month_category(_star(spark, source_dir, "products"))
 
 
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return by_country_year(_star(spark, source_dir))
+    return by_country_year(_star(spark, source_dir, "customers"))
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifetime_value(_star(spark, source_dir))
+    return lifetime_value(_star(spark, source_dir, "customers"))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
-    return top_products(_star(spark, source_dir), k)
+    return top_products(_star(spark, source_dir, "products"), k)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:
-    return rfm(_star(spark, source_dir), as_of)
+    return rfm(_star(spark, source_dir, "customers"), as_of)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention(_star(spark, source_dir))
+    return retention(_star(spark, source_dir, "customers"))
 
 
 def order_basket_pairs(spark: SparkSession, source_dir: str, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
@@ -380,11 +380,11 @@ def ship_lead_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return repeat_rate(_star(spark, source_dir))
+    return repeat_rate(_star(spark, source_dir, "customers"))
 
 
 def product_margin_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    return margin_as_of(_star(spark, source_dir, "as_of"))
+    return margin_as_of(_star(spark, source_dir, "products", "as_of"))
 
 
 def cost_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,15 +392,15 @@ def cost_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return running_revenue(_star(spark, source_dir))
+    return running_revenue(_star(spark, source_dir, "products"))
 
 
 def customer_age_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return age_band_sales(_star(spark, source_dir))
+    return age_band_sales(_star(spark, source_dir, "customers"))
 
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gaps(_star(spark, source_dir))
+    return gaps(_star(spark, source_dir, "customers"))
 
 
 def order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,17 +408,17 @@ def order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yoy_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return yoy_growth(_star(spark, source_dir))
+    return yoy_growth(_star(spark, source_dir, "products"))
 
 
 def inactive_customers(
     spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF, days: int = DEFAULT_INACTIVE_DAYS
 ) -> DataFrame:
-    return inactive(_star(spark, source_dir), as_of, days)
+    return inactive(_star(spark, source_dir, "customers"), as_of, days)
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, "products")
     return never_sold(star.dim_products, read_raw(spark, source_dir, "crm_sales_details"))
 
 

@@ -34,6 +34,7 @@ from strata.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, column_names
 from strata.session import run_concurrently
 from strata.sources.tables import read_all_raw
 
+DIMENSIONS = ("customers", "products")
 DIM_CUSTOMER_ORDER = ["customer_id", "customer_number", "first_name", "country", "marital_status", "gender", "birthdate", "create_date"]
 DIM_PRODUCT_ORDER = [
     "product_number", "prd_start_dt", "product_id", "product_name", "category_key", "category",
@@ -117,8 +118,8 @@ def as_of_product_lookup(dim_products: DataFrame) -> DataFrame:
 
 def build_fact_sales(
     sales: DataFrame,
-    dim_customers: DataFrame,
-    dim_products: DataFrame,
+    dim_customers: DataFrame | None,
+    dim_products: DataFrame | None,
     version: str = "latest",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keep: Sequence[str] = (),
@@ -128,11 +129,17 @@ def build_fact_sales(
     ``version="latest"`` takes the latest version of the product number;
     ``version="as_of"`` takes the version valid on the order date.  Columns
     of the order line listed in ``keep`` are carried after the fact columns.
+    The key of a dimension that is not given stays NULL.
     """
-    keyed = lookup_value(
-        sales, customer_lookup(dim_customers), integer_text("sls_cust_id"), "customer_id", "customer_key", max_broadcast_rows
-    )
-    if version == "latest":
+    if dim_customers is None:
+        keyed = sales.withColumn("customer_key", F.lit(None).cast("bigint"))
+    else:
+        keyed = lookup_value(
+            sales, customer_lookup(dim_customers), integer_text("sls_cust_id"), "customer_id", "customer_key", max_broadcast_rows
+        )
+    if dim_products is None:
+        keyed = keyed.withColumn("product_key", F.lit(None).cast("bigint"))
+    elif version == "latest":
         keyed = lookup_value(
             keyed, latest_product_lookup(dim_products), norm_key("sls_prd_key"), "_pn", "product_key", max_broadcast_rows
         )
@@ -161,10 +168,10 @@ def build_fact_sales(
 
 @dataclass
 class Star:
-    """The published star: dimensions keep their internal version dates."""
+    """The published star: dimensions keep their internal version dates; one that was not asked for is None."""
 
-    dim_customers: DataFrame
-    dim_products: DataFrame
+    dim_customers: DataFrame | None
+    dim_products: DataFrame | None
     fact_sales: DataFrame
 
     def joined(
@@ -194,17 +201,23 @@ class Star:
         return out
 
 
-def build_star(silver_tables: dict[str, DataFrame], version: str = "latest", keep: Sequence[str] = ()) -> Star:
-    """Dimensions and fact from the six silver tables (customers not yet purged)."""
+def build_star(
+    silver_tables: dict[str, DataFrame], version: str = "latest", keep: Sequence[str] = (), dimensions: Sequence[str] = DIMENSIONS
+) -> Star:
+    """Dimensions and fact from the six silver tables (customers not yet purged).
+
+    Only the named ``dimensions`` are built; reports that need one save the other.
+    """
     customers = silver.purge_null_ids(silver_tables["crm_cust_info"])
-    dims = run_concurrently({
+    builders = {
         "customers": lambda: build_dim_customers(customers, silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]),
         "products": lambda: build_dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"]),
-    })
+    }
+    dims = run_concurrently({name: builders[name] for name in dimensions})
     for built in dims.values():
         if isinstance(built, Exception):
             raise built
-    dim_c, dim_p = dims["customers"], dims["products"]
+    dim_c, dim_p = dims.get("customers"), dims.get("products")
     fact = build_fact_sales(silver_tables["crm_sales_details"], dim_c, dim_p, version, keep=keep)
     return Star(dim_c, dim_p, fact)
 
@@ -215,9 +228,10 @@ def star_from_raw(
     as_of: dt.date = silver.DEFAULT_AS_OF,
     version: str = "latest",
     keep: Sequence[str] = (),
+    dimensions: Sequence[str] = DIMENSIONS,
 ) -> Star:
     ensure_adaptive(spark)
-    return build_star(silver.cleanse_all(read_all_raw(spark, source_dir), as_of), version, keep)
+    return build_star(silver.cleanse_all(read_all_raw(spark, source_dir), as_of), version, keep, dimensions)
 
 
 # Jobs over a folder of raw tables.
