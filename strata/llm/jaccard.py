@@ -8,15 +8,12 @@ works on blocks of that product and never forms pairs that cannot be similar:
 2. The n-grams of a row are put in one order for all rows, rare ones first. Two
    similar rows share an n-gram among the first few of each, as many as may differ
    at the row's size. Rows that share none are never compared.
-3. Rows of similar size that share such an n-gram meet in a group, cut into blocks
-   of bounded size. A task multiplies one block, adds up overlaps column block by
-   column block, and drops pairs whose overlap is below the bound that their sizes set.
-4. A row first meets only the group with which it shares most of these n-grams. Groups
-   whose rows are all connected with the group's first row by then need no comparison;
-   the others are multiplied whole.
-5. Only in groups of several blocks, rows that are not yet connected with the group's
-   first row are multiplied with the other blocks too.
-6. Connected components of the links found name the groups of near copies.
+3. Rows of similar size that share such an n-gram meet in a group. One pass over the
+   sorted n-grams finds all groups; n-grams of a single row end there.
+4. Groups are cut into blocks of bounded size. A task multiplies one block, adds up
+   overlaps column block by column block, and drops pairs whose overlap is below the
+   bound that their sizes set; see connect_groups().
+5. Connected components of the links found name the groups of near copies.
 """
 
 from __future__ import annotations
@@ -98,6 +95,44 @@ def _rare_grams(texts: DataFrame, width: int, percent: int, levels: np.ndarray)
     return texts.mapInArrow(run, "key long, n long, grams array<long>")
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The groups of n-grams held by several rows: (head, grade, key), where head is the smallest key.
+
+    Rows (key, grade, gram) come sorted by gram and key, so a group's head comes first. A row belongs
+    to the groups of its own size class and the next. Only the heads of a batch's last n-gram are
+    remembered for the next batch, however many rows it has.
+    """
+    last, last_key, heads = None, None, {}
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        gram, key, grade = (batch.column(name).to_numpy() for name in ("gram", "key", "grade"))
+        same = gram[1:] == gram[:-1]
+        # n-grams of one row only are of no use, unless the next batch goes on with them
+        use = np.concatenate([[gram[0] == last], same]) | np.concatenate([same, [True]])
+        use &= ~np.concatenate([[gram[0] == last and key[0] == last_key], same & (key[1:] == key[:-1])])
+        new_last, new_key = int(gram[-1]), int(key[-1])
+        gram, key, grade = (np.repeat(x[use], 2) for x in (gram, key, grade))
+        grade[1::2] += 1
+        order = np.lexsort((grade, gram))  # stable, so keys still ascend
+        gram, key, grade = gram[order], key[order], grade[order]
+        first = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (grade[1:] != grade[:-1])])) if len(gram) else np.empty(0, np.int64)
+        size = np.diff(np.append(first, len(gram)))
+        head, told, kept = key[first], np.zeros(len(first), bool), {}
+        for i in np.flatnonzero((gram[first] == last) | (gram[first] == new_last)) if last is not None else np.flatnonzero(gram[first] == new_last):
+            g = int(grade[first[i]])
+            if gram[first[i]] == last and g in heads:
+                head[i], told[i] = heads[g]
+            if gram[first[i]] == new_last:
+                kept[g] = (int(head[i]), bool(told[i] or size[i] > 1 or key[first[i]] != head[i]))
+        heads = (heads if new_last == last else {}) | kept
+        last, last_key = new_last, new_key
+        others = key != np.repeat(head, size)
+        alone = told | ~np.logical_or.reduceat(others, first) if len(first) else told
+        out = [np.concatenate([np.repeat(head, size)[others], head[~alone]]), np.concatenate([grade[others], grade[first][~alone]]), np.concatenate([key[others], head[~alone]])]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["head", "grade", "key"])
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -126,10 +161,9 @@ def near_copies(
     grade = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9).cast("int")
     rare = stored(_rare_grams(texts, width, percent, levels))
     grams = rare.select("key", grade.alias("grade"), F.explode("grams").alias("gram"))
-    common = grams.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high").select("gram")
-    slots = stored(grams.join(common, "gram").distinct()).select("gram", "key", F.explode(F.array("grade", F.col("grade") + 1)).alias("grade"))
-    heads = slots.groupBy("gram", "grade").agg(F.min("key").alias("head"), F.max("key").alias("high")).filter("head != high").drop("high")
-    shares = slots.join(heads, ["gram", "grade"]).groupBy("head", "grade", "key").agg(F.count("*").alias("grams"))
+    ordered = grams.repartition("gram").sortWithinPartitions("gram", "key")
+    shares = ordered.mapInArrow(_meetings, "head long, grade int, key long").groupBy("head", "grade", "key").agg(F.count("*").alias("grams"))
+    shares = stored(shares)
     # A row that shares too few of these n-grams with any others of its size has no similar row.
     smallest_partner = F.ceil(F.col("n") * percent / 100)
     enough = shares.groupBy("key", "grade").agg(F.sum("grams").alias("grams")).join(classes.select("key", "n"), "key")
