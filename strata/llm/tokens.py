@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from strata.llm.words import span_hashes
 
 #: Parts remembered by one Python worker before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 1_000_000
 
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
