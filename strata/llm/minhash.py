@@ -6,8 +6,9 @@ texts that agree in a band meet in a group. For comparing texts, two low bits of
 are enough. They are packed into bit planes, so that two signatures are compared by counting
 bits, and the count is corrected for low bits that are equal by chance.
 
-A group is split into parts within which estimates allow similar texts, and links within a part
-are confirmed on whole sets. The estimate's margin is five standard deviations, and all bands
+A text first meets the largest of its groups only. Groups whose texts are not all connected by
+then are split into parts within which estimates allow similar texts. All links are confirmed on
+whole sets. The estimate's margin is five standard deviations, and all bands
 together miss a pair right at the threshold of 0.85 with a chance of about one in two million.
 """
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.components import connected_components
 from strata.llm.groups import connect_groups, name_groups, set_key, shingle_sets
 from strata.llm.storage import stored
 from strata.llm.words import buffers, mix
@@ -165,11 +167,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = summaries.select("id", "n", "key")
     classes = rows.filter("n > 0").groupBy("key").agg(F.min("id").alias("least"), F.min("n").alias("n"))
 
-    slots = summaries.select("key", F.explode("bands").alias("band"))
-    heads = slots.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("high")).filter("head != high").drop("high")
-    shares = stored(slots.join(heads, "band").groupBy("head", "key").agg(F.count("*").alias("grams")))
-    signed = summaries.filter("signature IS NOT NULL").select("key", "signature").dropDuplicates(["key"])
-    members = stored(_split_groups(shares, signed, percent).withColumn("grade", F.lit(0)))
-
-    named = name_groups(rows, classes, connect_groups(texts, members, classes, width, percent), id_col)
+    signed = summaries.filter("signature IS NOT NULL").select("key", "signature", "bands").dropDuplicates(["key"])
+    slots = signed.select("key", F.explode("bands").alias("band"))
+    heads = slots.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("high"), F.count("*").alias("rows")).filter("head != high").drop("high")
+    # a text first meets only the largest of its groups, with which most near copies are settled
+    largest = slots.join(heads, "band").groupBy("key").agg(F.max(F.struct("rows", "head")).alias("group"))
+    members = largest.select("group.head", "key").union(largest.select("group.head", "group.head")).distinct()
+    labels = connect_groups(texts, stored(members.withColumn("grade", F.lit(0)).withColumn("grams", F.lit(1))), classes, width, percent)
+
+    # only groups that hold texts not connected so far go on
+    placed = signed.join(labels.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("label", "key").alias("label"), F.explode("bands").alias("band"))
+    apart = placed.groupBy("band").agg(F.min("key").alias("head"), F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band", "head")
+    shares = stored(slots.join(apart, "band").groupBy("head", "key").agg(F.count("*").alias("grams")))
+    members = stored(_split_groups(shares, signed.select("key", "signature"), percent).withColumn("grade", F.lit(0)))
+    labels = labels.union(connect_groups(texts, members, classes, width, percent))
+
+    named = name_groups(rows, classes, stored(connected_components(labels, "node", "label")), id_col)
     return named.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
