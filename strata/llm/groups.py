@@ -6,8 +6,7 @@ together, without forming all pairs of a group:
 
 1. A row first meets only the group with which it has most in common. Groups are cut into
    blocks of bounded size, and a task multiplies one block's incidence matrix with its transpose.
-2. Groups whose rows are all connected with the group's first row by then need no comparison;
-   the others are multiplied whole.
+2. Groups whose rows are all connected by then need no comparison; the others are multiplied whole.
 3. Only in groups of several blocks, rows that are not yet connected with the group's first row
    are multiplied with the other blocks too.
 """
@@ -29,7 +28,7 @@ from strata.llm.words import FOLD, SPACED, blocks, buffers, find_words, mix
 #: Cells of the filter that tells which documents' sets are wanted.
 FILTER = 1 << 23
 #: Rows and n-grams that one task multiplies at once.
-BLOCK_ROWS, BLOCK_GRAMS = 128, 1 << 20
+BLOCK_ROWS, BLOCK_GRAMS = 1024, 1 << 20
 #: Columns of the incidence matrix multiplied at a time.
 COLUMNS = 2048
 
@@ -116,12 +115,14 @@ def linked_rows(sets: list[np.ndarray], percent: int, left: np.ndarray | None =
     if left is not None:
         alive &= left[:, None] | left[None, :]
     for begin in range(0, int(shared.sum()), COLUMNS):
-        if not alive.any():
+        rows = np.flatnonzero(alive.any(axis=1))
+        if not len(rows):
             break
         a, b = np.searchsorted(column, [begin, begin + COLUMNS])
         part = np.zeros((len(sets), COLUMNS), np.float32)
         part[row[a:b], column[a:b] - begin] = 1
-        overlap += (part @ part.T).astype(np.int64)
+        part = part[rows]
+        overlap[np.ix_(rows, rows)] += (part @ part.T).astype(np.int64)
         left_over = left_over - np.bincount(row[a:b], minlength=len(sets))
         alive &= overlap + np.minimum(left_over[:, None], left_over[None, :]) >= need
     alive &= overlap >= need
@@ -161,12 +162,12 @@ def _every_part() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
 
-def _in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame) -> DataFrame:
     """Number each group's blocks; a group's first row belongs to all of them and has no part of its own."""
-    sized = members.join(classes.select("key", "n"), "key")
-    parts = sized.groupBy("head", "grade").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("parts"))
+    rows, grams = F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)
+    parts = members.filter("key != head").groupBy("head", "grade").agg(F.greatest(rows, grams).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("key", "head"), F.col("parts")).cast("int")
-    return stored(members.join(parts, ["head", "grade"]).withColumn("part", F.when(F.col("key") != F.col("head"), part)))
+    return stored(members.drop("n").join(parts, ["head", "grade"]).withColumn("part", F.when(F.col("key") != F.col("head"), part)))
 
 
 def _links_in_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,16 +192,21 @@ def connect_groups(texts: DataFrame, members: DataFrame, classes: DataFrame, wid
     is its smallest key, and grams says how much the row has in common with the group. Every two
     similar sets must meet in a group.
     """
-    wanted = stored(members.select("key").distinct().join(classes.select("key", F.col("least").alias("id")), "key"))
-    sets = stored(_full_sets(texts, width, wanted))
-
     most = F.max_by(F.struct("head", "grade"), F.struct("grams", "grade", "head"))
-    nearest = members.groupBy("key").agg(most.alias("group")).select("group.head", "group.grade", "key")
-    nearest = stored(nearest.union(nearest.select("head", "grade", "head")).distinct())
-    labels = stored(connected_components(_links_in_blocks(_in_blocks(nearest, classes), sets, percent), "a", "b"))
-
-    unsettled = _with_connection(members.filter("key != head"), labels).filter("first").select("head", "grade").distinct()
-    placed = _in_blocks(members.drop("grams").join(unsettled, ["head", "grade"], "left_semi"), classes)
+    groups = members.groupBy("key").agg(most.alias("nearest"), F.collect_list(F.struct("head", "grade")).alias("groups"))
+    rows = stored(groups.join(classes.select("key", "n", F.col("least").alias("id")), "key"))
+    sets = stored(_full_sets(texts, width, rows.select("key", "id")))
+
+    nearest = rows.select("nearest.head", "nearest.grade", "key", "n").filter("key != head")
+    heads = nearest.select("head", "grade", F.col("head").alias("key"), F.lit(0).cast("long").alias("n")).distinct()
+    labels = stored(connected_components(_links_in_blocks(_in_blocks(nearest.union(heads)), sets, percent), "a", "b"))
+
+    # one label for a whole group tells that nothing is left to compare in it
+    label = F.coalesce("label", "key").alias("label")
+    named = rows.join(labels.withColumnRenamed("node", "key"), "key", "left").select("key", "n", label, F.explode("groups").alias("group"))
+    apart = named.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    unsettled = named.join(apart.select("group"), "group", "left_semi").select("group.head", "group.grade", "key", "n")
+    placed = _in_blocks(unsettled)
     links = _links_in_blocks(placed, sets, percent)
     labels = stored(connected_components(labels.union(links), "node", "label"))
     split = stored(_with_connection(placed.filter("parts > 1 AND part IS NOT NULL"), labels))
