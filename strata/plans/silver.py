@@ -43,8 +43,8 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
 
 
-def cleanse_customer_columns(df: DataFrame) -> DataFrame:
-    """Column rules of CRM customers: trimmed names, decoded codes."""
+def cleanse_customer_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Column rules of CRM customers: trimmed names, decoded codes; ``keep`` is carried last."""
     return df.select(
         "cst_id",
         "cst_key",
@@ -53,20 +53,21 @@ def cleanse_customer_columns(df: DataFrame) -> DataFrame:
         decode("cst_material_status", MARITAL_STATUS).alias("cst_material_status"),
         decode("cst_gndr", CRM_GENDER).alias("cst_gndr"),
         "cst_create_date",
+        *keep,
     )
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Newest row per ``cst_id`` (NULL ids form one group), then column rules.
 
     Newest is the latest ``cst_create_date`` with NULL dates last; ties go to
     the row greatest on key, names and codes in turn, raw values, NULLs lowest.
     """
     newest = latest_per_key(raw, ["cst_id"], ["cst_create_date"], CUSTOMER_TIEBREAK)
-    return cleanse_customer_columns(newest)
+    return cleanse_customer_columns(newest, keep)
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split the composite key, default cost, decode line, derive end dates.
 
     Every version and repeat stays.  Versions are grouped by the *raw* key
@@ -84,6 +85,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         "prd_start_dt",
         F.col("_next_end").alias("prd_end_dt"),
+        *keep,
     )
 
 

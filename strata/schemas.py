@@ -166,6 +166,22 @@ GOLD_TABLES: dict[str, T.StructType] = {
     "fact_sales": FACT_SALES,
 }
 
+# Totals for dashboards, one row per drill level and group.
+SALES_CUBE = T.StructType([
+    T.StructField("time_level", T.StringType()),
+    T.StructField("product_level", T.StringType()),
+    T.StructField("customer_level", T.StringType()),
+    T.StructField("period", T.DateType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("subcategory", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("customers", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("revenue", T.DoubleType()),
+])
+
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

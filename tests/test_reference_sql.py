@@ -10,7 +10,7 @@ import pytest
 
 from helpers import assert_same_rows
 from conftest import duck_over
-from strata.plans import analytics, approx, bronze, gold, incremental, members, quality, recommendations, refresh, restatement, silver, warehouse
+from strata.plans import analytics, approx, bronze, cube, gold, incremental, members, quality, recommendations, refresh, restatement, silver, warehouse
 from strata.streaming import ingest
 
 CASES = [
@@ -78,6 +78,7 @@ CASES = [
     ("persistent_dimension_keys", members.persistent_dimension_keys, members.PERSISTENT_DIMENSION_KEYS_SQL),
     ("late_sales_restatement", restatement.late_sales_restatement, restatement.LATE_SALES_RESTATEMENT_SQL),
     ("product_recommendations", recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    ("sales_cube", cube.sales_cube, cube.SALES_CUBE_SQL),
     ("stream_sales_ingest", ingest.stream_sales_ingest, ingest.STREAM_SALES_INGEST_SQL),
     ("stream_daily_revenue", ingest.stream_daily_revenue, ingest.STREAM_DAILY_REVENUE_SQL),
     ("stream_late_sales", ingest.stream_late_sales, ingest.STREAM_LATE_SALES_SQL),
