@@ -4,7 +4,8 @@ Each page proposes the container of its article, as a path of tags and classes w
 digits: the article or main element around most of its text, or else the outermost
 container that also holds the page's headings and paragraphs. The path with most votes
 of a host's pages wins and is used to read all of them, so that one odd page doesn't
-decide for itself. A page whose own container holds more text is read by that one.
+decide for itself. A page that has less than half of its own article there is laid out
+differently and read by its own container.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import stored
+from strata.operators.joins import sized
+
 #: Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -34,6 +38,12 @@ SKIPPED_NAMES = frozenset(
 )
 #: Of these, the ones of reader comments, which can be longer than the article.
 COMMENT_NAMES = frozenset("comment comments disqus replies responses".split())
+#: Words that go with these in names. Inside an article, a section with any other word in its name, such as related-work, stays.
+PLAIN_NAMES = frozenset(
+    "ads area articles bar block bottom box btn button buttons center col column container content element form group header icons inner "
+    "item items js left link links list main media module outer page panel post posts right row section signup site slot small stories "
+    "tags text title top unit us wrap wrapper".split()
+)
 #: Names that tell what else a page has, such as has-sidebar.
 OTHER_PARTS = re.compile(r"\b(?:has|no|with|without)(?:[-_]|(?=[A-Z]))\S*")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,10 +56,14 @@ SHARE = 0.6
 
 
 @lru_cache(maxsize=4096)
-def marks(names: str) -> frozenset[str]:
+def marks(names: str, in_article: bool = False) -> frozenset[str]:
     """The words in an element's names that mark it as no part of the article."""
-    plain = re.sub(r"([a-z])([A-Z])", r"\1 \2", OTHER_PARTS.sub("", names)).lower()
-    return SKIPPED_NAMES.intersection(re.findall(r"[a-z]+", plain))
+    found: set[str] = set()
+    for name in OTHER_PARTS.sub("", names).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if not in_article or words <= SKIPPED_NAMES | PLAIN_NAMES or words & {"comment", "comments", "disqus"}:
+            found |= words & SKIPPED_NAMES
+    return frozenset(found)
 
 
 class Element:
@@ -64,6 +78,15 @@ class Element:
         self.above = parent.above + (parent.articles > 0) if parent else 0  # articles around it
         self.prose = self.articles = self.mains = self.titles = 0
 
+    def in_article(self) -> bool:
+        """Whether what comes next belongs to an article: in such an element, or after a page's title in the same container."""
+        at: Element | None = self
+        while at and at.parent:
+            if at.articles or (at.titles and "".join(at.path[-1:]).split(".")[0] != "body"):
+                return True
+            at = at.parent
+        return False
+
 
 class PageText(HTMLParser):
     """Splits a page into blocks: (path of containers, text, whether a heading or paragraph), without skipped elements."""
@@ -120,7 +143,7 @@ class PageText(HTMLParser):
             here.titles += 1
         found: frozenset[str] = frozenset()
         if attrs and tag not in ("html", "body", "article", "main"):
-            found = marks(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")))
+            found = marks(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")), here.in_article())
         marked = bool(found) or tag == "form"
         if tag in CONTAINERS or marked:
             step = None
@@ -193,14 +216,18 @@ class PageText(HTMLParser):
             outer = outer[:-1]
         return ">".join(outer)
 
+    def _inside(self, path: str | None) -> str:
+        steps = tuple(path.split(">")) if path else ()
+        return "\n".join(text for own, text, _ in self.blocks if own[: len(steps)] == steps)
+
     def read(self, path: str | None) -> str:
-        """The blocks inside a container path, or inside the page's own proposal if these are more text."""
-        texts = []
-        for chosen in (path, self.proposal()):
-            if chosen is not None:
-                steps = tuple(chosen.split(">")) if chosen else ()
-                texts.append("\n".join(text for own, text, _ in self.blocks if own[: len(steps)] == steps))
-        return max(texts, key=len, default="")
+        """The blocks inside a container path, or inside the page's own proposal if the path has less than half as much text."""
+        own = self.proposal()
+        if own is None:
+            return ""
+        found = self._inside(own)
+        shared = self._inside(path) if path is not None else ""
+        return shared if 2 * len(shared) >= len(found) else found
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -228,6 +255,6 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     # a filter on the path would move below the count and parse every page once more
     vote = F.when(F.col("path").isNotNull(), F.struct("count", "path"))
     winners = votes.groupBy("host").agg(F.max_by("path", vote).alias("path"))
-    own = pages.select(F.struct("*").alias("page"), host.alias("host")).join(winners, "host", "left")
+    own = pages.select(F.struct("*").alias("page"), host.alias("host")).join(sized(stored(winners)), "host", "left")
     columns = [F.col("page")[name].alias(name) for name in pages.columns if name != "text"]
     return own.select(*columns, read(F.col("page")[html_col], "path").alias("text"))
