@@ -11,6 +11,7 @@ import hashlib
 import re
 from base64 import b64encode
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ LONG_HEX = re.compile(rb"[0-9a-f]{32,}")
 #: Strings that the models judge: one unbroken run of letters, digits and signs, with a digit.
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 DIGIT = re.compile(rb"[0-9]")
+#: Public identifiers that are random by design.
+UUID = re.compile(rb"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
 
 CLASSES = np.zeros(256, np.int64)
 for _i, _c in enumerate(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-.", start=1):
@@ -67,22 +70,30 @@ def random_strings(n: int) -> list[str]:
     return [x.hex() if i % 2 else b64encode(x).decode() for i, x in enumerate(digests)]
 
 
-def ordinary_identifiers(docs: DataFrame, text_col: str = "text", sample: int = 2000) -> list[str]:
-    """Words of about sample random texts, joined in pairs the ways that identifiers are.
+def identifiers(a: str, b: str) -> list[str]:
+    """Ways in which two words become names, some with dates and numbers; each pair has its own."""
+    n = crc32(f"{a} {b}".encode())
+    year, month, day, serial = 1990 + n % 40, 1 + n // 40 % 12, 1 + n // 480 % 28, n // 13440 % 1000000
+    plain = (f"{a}_{b}", f"{a}{b.title()}", f"{a}-{b}", f"/{a}/{b}", f"{a}{n % 100}", a + b)[n % 6]
+    dated = (
+        f"{a}_{year}{month:02}{day:02}_{serial:06}", f"/{year}/{month:02}/{day:02}/{a}-{b}", f"{year}-{month:02}-{day:02}--{year + 1}-{month:02}-{day:02}",
+        f"{n % 90 + 10}-{n % 900 + 100}-{serial:06}-{n % 7000 + 1000}", f"{a.upper()}-{serial:06}-{year}", f"{serial % 1000}" + "0" * 12,
+    )[n // 6 % 6]
+    return [plain, dated]
+
+
+def ordinary_identifiers(docs: DataFrame, text_col: str = "text", sample: int = 2000, pairs: int = 40) -> list[str]:
+    """Identifiers made of neighbouring words: pairs of them from anywhere in each of about sample random texts.
 
     Copies of a text count once, null texts not at all.
     """
     texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).filter("text IS NOT NULL")
     total = max(1, texts.select("hash").distinct().count())
     some = texts.filter(F.pmod("hash", F.lit(1 << 30)) < min(1.0, sample / total) * (1 << 30))
-    some = some.select("hash", F.substring("text", 1, 2000).alias("text")).distinct()
-    words = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{2,24})\b"), F.lit(1))
-    rows = some.select(F.slice(words, 1, 40).alias("w")).collect()
-    out = []
-    for row in rows:
-        for i, (a, b) in enumerate(zip(row["w"] or [], (row["w"] or [])[1:], strict=False)):
-            out.append((f"{a}_{b}", f"{a}{b.title()}", f"{a}-{b}", f"/{a}/{b}", f"{a}{i}", a + b)[i % 6])
-    return out
+    words = some.select("hash", F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{2,24})\b"), F.lit(1)).alias("words")).filter("size(words) > 1")
+    places = F.transform(F.sequence(F.lit(1), F.lit(pairs)), lambda i: F.pmod(F.xxhash64("hash", i), F.size("words") - 1).cast("int") + 1)
+    rows = words.select("hash", F.transform(places, lambda at: F.slice("words", at, 2)).alias("pairs")).distinct().collect()
+    return [name for row in sorted(rows) for a, b in row["pairs"] for name in identifiers(a, b)]
 
 
 def _spans(data: bytes, model: SecretModel) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -95,7 +106,10 @@ def _spans(data: bytes, model: SecretModel) -> tuple[list[tuple[int, int, int]],
     more = []
     for m in CANDIDATE.finditer(data):
         a, b = m.span()
-        if DIGIT.search(m[0]) and not any(x < b and a < y for x, _, y in known) and model.score(m[0]) >= THRESHOLD:
+        judged = UUID.sub(b"", m[0])
+        if len(judged) < 20 or not DIGIT.search(judged) or any(x < b and a < y for x, _, y in known):
+            continue
+        if model.score(judged) >= THRESHOLD:
             more.append((a, len(KNOWN), b))
     return sorted(known), more
 
@@ -105,8 +119,8 @@ def secret_spans(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", te
 
     ``assign`` is a password, secret, token or API key with its value of 8 or more
     characters; ``access`` an access key id that begins with AKIA, of 16 or more; ``hex`` 32
-    or more hexadecimal digits; ``random`` another string that the model finds random and
-    that overlaps none of these. Known forms of different kinds may overlap.
+    or more hexadecimal digits; ``random`` another string of 20 or more characters, UUIDs left out, that the model
+    finds random and that overlaps none of these. Known forms of different kinds may overlap.
 
     Returns one row per document: the id column, n_assign, n_access, n_hex, n_random,
     base_sha256 (SHA-256 of the known spans as kind:start:end, joined by commas, by start,
