@@ -6,6 +6,7 @@ rows, or against the laws its result must satisfy.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -138,18 +139,40 @@ def test_forecast_not_worse_than_last_month(spark, folder):
     assert ours and np.mean(ours) <= np.mean(naive) + 1e-12
 
 
-def test_duplicate_customers_by_name_key(spark):
-    # Made-up customers for the test: spelling, case, padding and script variants.
-    rows = [
-        (1, "CU1", "Renves", "Tami"), (2, "CU2", "renveßs ", " TAMI"), (3, "CU3", "Ridru", "Ko"),
-        (4, "CU4", "Ridrőu", "Ko"), (5, "CU5", "林志", "明"), (6, "CU6", " 林志", "明 "), (7, "CU7", "Solo", "One"),
-        (8, "CU8", "", "Nameless"), (9, "CU9", "", "Nameless"),
+def test_duplicate_customers_need_a_rare_name_or_the_same_birth_date(spark):
+    # Made-up customers for the test: a crowd in which many people are called Anna or Lee, and some registered twice.
+    day = dt.date(1980, 5, 17)
+    crowd = [(1000 + i, "Anna", f"Crowd{chr(97 + i % 26)}{chr(97 + i // 26)}xyz", None) for i in range(100)]
+    crowd += [(2000 + i, f"Guest{chr(97 + i % 26)}{chr(97 + i // 26)}xyz", "Lee", None) for i in range(100)]
+    rows = crowd + [
+        (1, "José", "Zubiri", None), (2, " jose", "ZUBIRI ", None),  # an accent, case and padding
+        (3, "Jon", "Quellmann", None), (4, "John", "Quellmann", None),  # one letter
+        (5, "Renves", "Tamidor", None), (6, "Renveßs", "Tamidor", None),  # an inserted accented letter
+        (7, "Anna", "Lee", day), (8, "Anna", "Lee", dt.date(1955, 1, 2)), (9, "Anna", "Lee", None), (10, "Ana", "Lee", day),
+        (11, "林志", "明", None), (12, " 林志", "明 ", None), (13, "林", "明", None),
+        (14, "", "Nameless", day), (15, None, "Nameless", day), (None, "Jon", "Quellmann", day), (3, "Jon", "Quellmann", None),
     ]
-    df = spark.createDataFrame(rows, "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string")
-    groups = {}
-    for r in matching.duplicate_customers(df).collect():
-        groups.setdefault((r.match_rule, r.match_key), set()).add(r.cst_id)
-    assert sorted(groups.values(), key=min) == [{1, 2}, {3, 4}, {5, 6}]
+    customers = spark.createDataFrame(
+        [(i, f"CU{i}", first, last, born) for i, first, last, born in rows],
+        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, birthdate date",
+    )
+    found = {r.cst_id: (r.original_id, r.evidence) for r in matching.duplicate_customers(customers).collect()}
+    assert found == {2: (1, "rare_name"), 4: (3, "rare_name"), 6: (5, "rare_name"), 10: (7, "birthdate"), 12: (11, "rare_name")}
+    assert matching.duplicate_customers(customers.limit(0)).count() == 0
+
+
+def test_near_spellings_equal_a_comparison_of_all_names(spark):
+    names = ["jon", "john", "joan", "jan", "jo", "ana", "anna", "hanna", "nana", "mikael", "michael", "mikal", "明"]
+
+    def one_apart(a, b):
+        short, long = sorted((a, b), key=len)
+        if len(short) == len(long):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    expected = {(a, b) for a in names for b in names if min(len(a), len(b)) >= 3 and one_apart(a, b)}
+    got = matching.near_spellings(spark.createDataFrame([(n,) for n in [*names, "jon"]], "name string")).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
