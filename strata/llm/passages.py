@@ -3,15 +3,21 @@
 A window is a run of consecutive words. Most windows occur once, and a first pass tells
 which ones may occur again: every window is represented by the least hash among its
 shorter word runs, which neighbouring windows mostly share. Each task counts these in a
-count-min sketch of fixed size, and the merged sketch never counts too few. A second pass
-sends only the windows that may be repeated. They are range-partitioned and sorted by
-window, then by document, so the first occurrence comes first.
+count-min sketch, and the merged sketch never counts too few. A second pass sends only the
+windows that may be repeated. They are range-partitioned and sorted by window, then by
+document, so the first occurrence comes first.
+
+The sketch grows with the text, so that it stays sparse and tells windows apart at any
+size. What would not fit in a task's memory is cut into ranges of hashes, and the second
+pass goes through the texts once for each range.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,22 +26,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.words import SPACED, Words, blocks, buffers, find_words
+from strata.llm.words import SPACED, Words, blocks, buffers, find_words, mix
 from strata.session import shuffle_partitions
 
-#: Cells of each of the sketch's two rows. More text per cell only sends more windows.
-CELLS = 1 << 25
+#: Bytes of text for each cell of a row. More text per cell only sends more windows.
+BYTES_PER_CELL = 32
+#: Most cells of a row that a task holds at once, in two rows of one bit each: 64 MB.
+MOST_CELLS = 1 << 28
 #: Cells in one part of a stored sketch row.
 PART = 1 << 16
 #: Word numbers take the lower bits of a place, a text's mark the upper ones.
 PLACE_BITS = 40
 
 
-def sketch_cells(hashes: np.ndarray) -> np.ndarray:
-    """Each hash's cell in both rows; the second row's cells follow the first one's."""
-    low = (hashes & np.uint64(CELLS - 1)).astype(np.int64)
-    high = (hashes >> np.uint64(32)).astype(np.int64) & (CELLS - 1)
-    return np.stack([low, high + CELLS])
+@dataclass(frozen=True)
+class Sketch:
+    """Two rows of cells, a power of two each, for every range of hashes."""
+
+    cells: int
+    ranges: int
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's range, and its cell in both rows; the second row's cells follow the first one's."""
+        own = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(self.ranges)).astype(np.int64)
+        spread = mix(hashes)
+        low = (spread & np.uint64(self.cells - 1)).astype(np.int64)
+        high = (spread >> np.uint64(32)).astype(np.int64) & (self.cells - 1)
+        return own, np.stack([low, high + self.cells])
+
+
+def sketch_for(texts: DataFrame) -> Sketch:
+    """A sketch as large as the texts need."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    wanted = size // BYTES_PER_CELL + 1
+    cells = min(max(1 << wanted.bit_length(), PART), MOST_CELLS)
+    return Sketch(cells, -(-wanted // cells))
 
 
 def window_marks(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +89,8 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
 
 
-def repeated_cells(texts: DataFrame, width: int) -> np.ndarray:
-    """A bitmap of the sketch cells that count two or more."""
+def repeated_cells(texts: DataFrame, width: int, sketch: Sketch) -> DataFrame:
+    """Which of the sketch's cells count two or more: (part, bits), the ranges one after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.empty(0, np.int64)]
@@ -75,24 +100,35 @@ def repeated_cells(texts: DataFrame, width: int) -> np.ndarray:
                 _, at, least = window_marks(find_words(data, offsets[a : b + 1], SPACED), width)
                 new = np.ones(len(at), bool)
                 new[1:] = (least[1:] != least[:-1]) | (np.diff(at) > 1)
-                found.append(sketch_cells(least[new]).ravel())
+                own, place = sketch.places(least[new])
+                found.append((place + own * 2 * sketch.cells).ravel())
         cells, times = np.unique(np.concatenate(found), return_counts=True)
         cells = np.sort(np.concatenate([cells, cells[times > 1]]))
-        cut = np.searchsorted(cells, np.arange(0, 2 * CELLS + 1, PART))
-        used = np.flatnonzero(np.diff(cut))
-        parts = pa.array([(cells[cut[i] : cut[i + 1]] % PART).astype(np.uint16).tobytes() for i in used], pa.binary())
+        used, first = np.unique(cells // PART, return_index=True)
+        parts = pa.array([(own % PART).astype(np.uint16).tobytes() for own in np.split(cells, first[1:])[: len(used)]], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), parts], ["part", "cells"])
 
-    merged = texts.mapInArrow(run, "part int, cells binary").repartition("part").mapInArrow(_bitmaps, "part int, bits binary")
-    bitmap = np.zeros((2 * CELLS // PART, PART // 8), np.uint8)
-    for row in merged.collect():
-        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return texts.mapInArrow(run, "part int, cells binary").repartition("part").mapInArrow(_bitmaps, "part int, bits binary")
+
+
+def _bitmap(repeated: DataFrame, sketch: Sketch, number: int) -> np.ndarray:
+    """One range's cells that count two or more, as bits."""
+    parts = 2 * sketch.cells // PART
+    bitmap = np.zeros((parts, PART // 8), np.uint8)
+    for row in repeated.filter((F.col("part") >= number * parts) & (F.col("part") < (number + 1) * parts)).toLocalIterator():
+        bitmap[row["part"] - number * parts] = np.frombuffer(row["bits"], np.uint8)
     return bitmap.ravel()
 
 
-def _suspects(texts: DataFrame, width: int) -> DataFrame:
-    """The windows that the sketch counts twice or more: (hash, id, place)."""
-    shared = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts, width))
+def suspects(texts: DataFrame, width: int) -> DataFrame:
+    """The windows that the sketch counts twice or more, and few others: (win, id, place)."""
+    sketch = sketch_for(texts)
+    repeated = stored(repeated_cells(texts, width, sketch))
+    return reduce(DataFrame.union, [_suspects_of_range(texts, width, sketch, repeated, i) for i in range(sketch.ranges)])
+
+
+def _suspects_of_range(texts: DataFrame, width: int, sketch: Sketch, repeated: DataFrame, number: int) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_bitmap(repeated, sketch, number))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,9 +137,9 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
             for a, b in blocks(offsets):
                 words = find_words(data, offsets[a : b + 1], SPACED)
                 windows, at, least = window_marks(words, width)
-                low, high = sketch_cells(least)
+                own, (low, high) = sketch.places(least)
                 bits = shared.value
-                maybe = (bits[low >> 3] >> (7 - (low & 7)) & bits[high >> 3] >> (7 - (high & 7)) & 1).astype(bool)
+                maybe = (bits[low >> 3] >> (7 - (low & 7)) & bits[high >> 3] >> (7 - (high & 7)) & 1).astype(bool) & (own == number)
                 windows, at = windows[maybe], at[maybe]
                 if len(at):
                     row = np.searchsorted(words.first, at, side="right") - 1
@@ -112,7 +148,9 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
                         ["win", "id", "place"],
                     )
 
-    return texts.mapInArrow(run, "win long, id long, place long")
+    found = stored(texts.mapInArrow(run, "win long, id long, place long"))
+    shared.destroy()
+    return found
 
 
 def _later_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +176,7 @@ def repeated_windows(docs: DataFrame, width: int = 50, id_col: str = "doc_id", t
     ``mark`` tells apart texts of rows with equal ids, see text_mark().
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), text_mark(text_col).alias("mark"))
-    windows = _suspects(texts.filter("id IS NOT NULL AND text IS NOT NULL"), width)
+    windows = suspects(texts.filter("id IS NOT NULL AND text IS NOT NULL"), width)
     ordered = windows.repartitionByRange(shuffle_partitions(docs.sparkSession), "win", "id").sortWithinPartitions("win", "id")
     judged = stored(ordered.mapInArrow(_later_ones, "win long, id long, place long, undecided boolean"))
     rest = judged.filter("undecided").drop("undecided")
