@@ -15,12 +15,15 @@ with the number of different values, not of lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans import bronze
 from strata.plans.analytics import month_of
 from strata.schemas import FEEDS
+from strata.session import checkpoint_dir
 from strata.sources.feeds import file_date_of
 from strata.sources.tables import read_feed_lines, read_raw
 
@@ -55,7 +58,11 @@ def _values(table: str) -> Column:
 
 def value_counts(rows: DataFrame, table: str, *by: str) -> DataFrame:
     """How often each value of a table's watched columns occurs, missing ones included."""
-    values = rows.select(*by, F.explode(_values(table)).alias("v")).select(*by, "v.*")
+    return _counted(rows, _values(table), *by)
+
+
+def _counted(rows: DataFrame, entries: Column, *by: str) -> DataFrame:
+    values = rows.select(*by, F.explode(entries).alias("v")).select(*by, "v.*")
     return values.groupBy(*by, "table_name", "column_name", "code", "number").agg(F.count("*").alias("n"))
 
 
@@ -114,12 +121,11 @@ def delivery_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = bronze.bind_all_feeds(bronze.lines_of(lines, bronze.first_deliveries(lines))).where("reason IS NULL")
     rows = rows.withColumn("delivery_month", month_of(file_date_of("file_name")))
     feeds = {table: feed for feed, table in FEEDS.items()}
-    delivered = history = None
-    for table in WATCHED:
-        new = value_counts(rows.where(F.col("feed") == feeds[table]), table, "delivery_month")
-        old = value_counts(read_raw(spark, source_dir, table), table)
-        delivered, history = (new, old) if delivered is None else (delivered.unionByName(new), history.unionByName(old))
-    return drift(delivered, history)
+    entries = F.coalesce(*[F.when(F.col("feed") == feeds[table], _values(table)) for table in WATCHED])
+    delivered = _counted(rows, entries, "delivery_month")
+    history = reduce(DataFrame.unionByName, [value_counts(read_raw(spark, source_dir, table), table) for table in WATCHED])
+    checkpoint_dir(spark)
+    return drift(delivered.checkpoint(), history.checkpoint())
 
 
 def _sql_values(source: str, table: str, month: str) -> str:

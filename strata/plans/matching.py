@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import norm_key
 from strata.plans import silver
+from strata.session import checkpoint_dir
 
 #: Most other customers that may be expected to bear a name for it to count as rare.
 MOST_NAMESAKES = 0.1
@@ -114,8 +115,9 @@ def duplicate_customers(customers: DataFrame, most_namesakes: float = MOST_NAMES
     Needs cst_id, cst_key, cst_firstname, cst_lastname and birthdate.  Rows without id
     or with an empty first or last name match nothing; a missing birth date agrees with none.
     """
-    forms = name_forms(customers)
-    spellings = spellings_of_names(forms)
+    checkpoint_dir(customers.sparkSession)
+    forms = name_forms(customers).checkpoint()
+    spellings = spellings_of_names(forms).checkpoint()
     there = forms.withColumnsRenamed({"first": "other_first", "last": "other_last"})
     names = ["other_first", "other_last"]
 

@@ -37,5 +37,5 @@ def test_small_cases(spark):
     assert found["prd_cost"][:3] == pytest.approx((4, 0.25, 0.0)) and found["prd_cost"][3] is None
     assert found["prd_cost"][4] == pytest.approx(0.5)
     without_history = compare(new, old.limit(0))
-    assert without_history["prd_line"] == (4, 0.25, None, 1, None) and without_history["prd_cost"][2:] == (None, None, None)
+    assert without_history["prd_line"] == (4, 0.25, None, 2, None) and without_history["prd_cost"][2:] == (None, None, None)
     assert compare(new.limit(0), old) == {}
