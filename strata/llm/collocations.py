@@ -99,7 +99,8 @@ def _spoken(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
     for batch in batches:
         data, offsets = buffers(batch.column("text"))
         names, at = buffers(batch.column("lang"))
-        marks, langs = span_hashes(names, at[:-1], at[1:]), batch.column("lang").to_pylist()
+        # spread once more: a word may be spelled like a language, and equal hashes would cancel out
+        marks, langs = mix(span_hashes(names, at[:-1], at[1:])), batch.column("lang").to_pylist()
         for a, b in blocks(offsets):
             words = find_words(data, offsets[a : b + 1], INSIDE, FOLD)
             text = np.repeat(np.arange(a, b), words.counts)

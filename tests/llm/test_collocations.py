@@ -53,6 +53,12 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, longest, dictionary
     assert sorted(tuple(r) for r in got) == plain(texts(), longest, 10, 50, top)
 
 
+def test_words_spelled_like_languages_count_on_their_own(spark):
+    rows = [("en", "en es one", 1), ("es", "en es dos", 2), ("de", "de es en", 3)] * 12  # made-up texts
+    got = collocations(spark.createDataFrame(rows, "lang string, text string, n int")).collect()
+    assert sorted(tuple(r) for r in got) == plain(rows, 3, 10, 50, 2000)
+
+
 def test_tables_without_phrases_give_nothing(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations(docs).collect() == []
