@@ -19,6 +19,8 @@ from strata.plans.sqlref import with_ctes
 from strata.session import checkpoint_dir
 
 DEFAULT_OFFERS = 5
+# Candidates of one product that are joined to a customer's purchase at a time.
+PAGE = 16
 
 
 def chances(items: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
@@ -34,6 +36,25 @@ def chances(items: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame
     )
 
 
+def candidates(bought: DataFrame, likely: DataFrame, k: int) -> DataFrame:
+    """Per customer and product bought, the products that can be among the customer's ``k`` best offers.
+
+    A product that sells with everything has a chance for every product, but only
+    the first ones of its list matter: ahead of an offer stand fewer than ``k``
+    other offers, and products that the customer has.  Lists are joined page by
+    page, so nobody meets a longer part of them.
+    """
+    best = Window.partitionBy("given").orderBy(F.desc("chance"), "product")
+    placed = likely.withColumn("_place", F.row_number().over(best))
+    placed = placed.withColumn("_page", F.floor((F.col("_place") - 1) / PAGE)).checkpoint(eager=True)
+    last = placed.groupBy("given").agg(F.max("_page").alias("_last"))
+    reach = bought.groupBy("cst_id").agg((F.count(F.lit(1)) + k).alias("_reach"))
+    pages = F.sequence(F.lit(0).cast("bigint"), F.least("_last", F.floor((F.col("_reach") - 1) / PAGE)))
+    asked = bought.join(sized(last), "given").join(reach, "cst_id").withColumn("_page", F.explode(pages))
+    near = asked.join(sized(placed), ["given", "_page"]).where(F.col("_place") <= F.col("_reach"))
+    return near.select("cst_id", "given", "product", "chance")
+
+
 def recommend(sales: DataFrame, customers: DataFrame, products: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS, k: int = DEFAULT_OFFERS) -> DataFrame:
     """The ``k`` best offers per customer, among listed products that the customer has not bought.
 
@@ -43,10 +64,10 @@ def recommend(sales: DataFrame, customers: DataFrame, products: DataFrame, min_o
     checkpoint_dir(sales.sparkSession)
     items = basket_items(sales).checkpoint(eager=True)
     listed = products.select(norm_key("prd_key").alias("product")).distinct()
-    likely = sized(chances(items, min_orders).join(listed, "product", "left_semi").checkpoint(eager=True))
+    likely = chances(items, min_orders).join(listed, "product", "left_semi")
     lines = sales.select(integer_text("sls_cust_id").alias("cst_id"), norm_key("sls_prd_key").alias("given")).distinct()
-    bought = lines.join(customers.select("cst_id"), "cst_id", "left_semi").where(F.col("given").isNotNull())
-    offers = bought.join(likely, "given").groupBy("cst_id", "product").agg(F.max("chance").alias("score"))
+    bought = lines.join(customers.select("cst_id"), "cst_id", "left_semi").where(F.col("given").isNotNull()).checkpoint(eager=True)
+    offers = candidates(bought, likely, k).groupBy("cst_id", "product").agg(F.max("chance").alias("score"))
     new = offers.join(bought.withColumnRenamed("given", "product"), ["cst_id", "product"], "left_anti")
     best = Window.partitionBy("cst_id").orderBy(F.desc("score"), "product")
     ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
