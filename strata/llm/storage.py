@@ -6,16 +6,6 @@ executor costs a re-read, not a recomputation.
 
 from __future__ import annotations
 
-import uuid
+from strata.sources.tables import stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-from strata.session import checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write a table to a new folder under the session's checkpoint folder and read it back."""
-    spark: SparkSession = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

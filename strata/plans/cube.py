@@ -4,7 +4,8 @@ A dashboard drills by time, product and country. Counts of distinct orders and
 customers can't be added up from finer totals, because an order may hold several
 categories, so each drill level needs its own. They come from one shuffle: every
 order (or customer) is reduced to the few finest cells it touches, and only then
-spread over all levels, where it counts once per group.
+spread over all levels, where it counts once per group. Cells and groups are
+numbers there, because a reseller's orders touch nearly all of them.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import sized
+from strata.operators.surrogate import with_surrogate_key
 from strata.plans import gold
 from strata.plans.sqlref import with_ctes
 from strata.schemas import SALES_CUBE
 from strata.sources.store import TableStore, run_root
+from strata.sources.tables import stored
 
 #: What each drill level keeps of a cell; columns that a level leaves out are null.
 TIME_LEVELS = {"all": None, "year": "year", "month": "month"}
 PRODUCT_LEVELS = {"all": (), "category": ("category",), "subcategory": ("category", "subcategory")}
 CUSTOMER_LEVELS = {"all": (), "country": ("country",)}
+# More than the months up to the year 9999, counted from the year 0; 0 stands for a missing date.
+MONTHS = 120_000
 
 
 def drill_groups(cell: Column) -> Column:
@@ -38,11 +44,31 @@ def drill_groups(cell: Column) -> Column:
     return F.array(*groups)
 
 
-def _distinct_counts(cells: DataFrame, key: str, name: str) -> DataFrame:
+def _numbered(cells: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Numbers for the goods (with the first number of their category) and countries of ``cells``, and how many there are."""
+    goods = with_surrogate_key(cells.select("category", "subcategory").distinct(), "goods", ["category", "subcategory"])
+    first = goods.groupBy(F.col("category").alias("_c")).agg(F.min("goods").alias("kind"))
+    goods = goods.join(first, F.col("category").eqNullSafe(F.col("_c"))).drop("_c")
+    places = with_surrogate_key(cells.select("country").distinct(), "place", ["country"])
+    return goods, places, goods.count(), places.count()
+
+
+def group_numbers(cell: Column, goods: int, places: int) -> Column:
+    """A number for each group of ``drill_groups``, in the same order."""
+    numbers = []
+    for level, (time, good, place) in enumerate(product(TIME_LEVELS, PRODUCT_LEVELS, CUSTOMER_LEVELS)):
+        month = {"all": F.lit(0), "year": F.floor(cell["month"] / 12) * 12, "month": cell["month"]}[time]
+        kind = {"all": F.lit(0), "category": cell["kind"], "subcategory": cell["goods"]}[good]
+        where = cell["place"] if place == "country" else F.lit(0)
+        numbers.append(((F.lit(level).cast("bigint") * MONTHS + month) * (goods + 1) + kind) * (places + 1) + where)
+    return F.array(*numbers)
+
+
+def _distinct_counts(cells: DataFrame, key: str, name: str, goods: int, places: int) -> DataFrame:
     """How many distinct keys each group has; null keys don't count."""
     touched = cells.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("cell").alias("cells"))
-    groups = F.array_distinct(F.flatten(F.transform("cells", drill_groups)))
-    return touched.select(F.explode(groups).alias("drill")).groupBy("drill").agg(F.count(F.lit(1)).alias(name))
+    groups = F.array_distinct(F.flatten(F.transform("cells", lambda cell: group_numbers(cell, goods, places))))
+    return touched.select(F.explode(groups).alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias(name))
 
 
 def sales_totals(star: DataFrame) -> DataFrame:
@@ -51,16 +77,27 @@ def sales_totals(star: DataFrame) -> DataFrame:
     ``star`` holds the fact's rows with category, subcategory and country. Missing
     dates and texts form groups of their own.
     """
-    cell = F.struct(F.trunc("order_date", "month").alias("period"), "category", "subcategory", "country").alias("cell")
-    cells = star.select(cell, "order_number", "customer_key", "quantity", "sales_amount")
-    finest = cells.groupBy("cell").agg(
+    texts = ["category", "subcategory", "country"]
+    rows = stored(star.select(F.trunc("order_date", "month").alias("period"), *texts, "order_number", "customer_key", "quantity", "sales_amount"))
+    finest = rows.groupBy("period", *texts).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue")
-    )
-    sums = finest.select(F.explode(drill_groups(F.col("cell"))).alias("drill"), "lines", "units", "revenue")
-    parts = sums.unionByName(_distinct_counts(cells, "order_number", "orders"), allowMissingColumns=True)
-    parts = parts.unionByName(_distinct_counts(cells, "customer_key", "customers"), allowMissingColumns=True)
+    ).checkpoint(eager=True)
+    goods, places, *counts = _numbered(finest)
+    month = F.coalesce(F.year("period") * 12 + F.month("period") - 1, F.lit(0)).cast("bigint").alias("month")
+
+    def numbered(df: DataFrame) -> DataFrame:
+        g, p = sized(goods.withColumnsRenamed({"category": "_c", "subcategory": "_s"})), sized(places.withColumnRenamed("country", "_p"))
+        df = df.join(g, F.col("category").eqNullSafe(F.col("_c")) & F.col("subcategory").eqNullSafe(F.col("_s")))
+        df = df.join(p, F.col("country").eqNullSafe(F.col("_p")))
+        return df.withColumn("cell", F.struct(month, "goods", "kind", "place"))
+
+    pairs = F.arrays_zip(drill_groups(F.struct("period", *texts)).alias("drill"), group_numbers(F.col("cell"), *counts).alias("group"))
+    sums = numbered(finest).select(F.explode(pairs).alias("own"), "lines", "units", "revenue").select("own.drill", "own.group", "lines", "units", "revenue")
+    cells = numbered(rows).select("cell", "order_number", "customer_key")
+    parts = sums.unionByName(_distinct_counts(cells, "order_number", "orders", *counts), allowMissingColumns=True)
+    parts = parts.unionByName(_distinct_counts(cells, "customer_key", "customers", *counts), allowMissingColumns=True)
     totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "orders", "customers", "units", "revenue")]
-    return parts.groupBy("drill").agg(*totals).select("drill.*", "lines", "orders", "customers", "units", "revenue")
+    return parts.groupBy("group").agg(F.max("drill").alias("drill"), *totals).select("drill.*", "lines", "orders", "customers", "units", "revenue")
 
 
 def sales_cube(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:

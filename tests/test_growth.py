@@ -17,3 +17,19 @@ def test_offers_need_only_the_first_part_of_a_long_list(spark):
     near = recommendations.candidates(bought, likely, 5).collect()
     assert {(r.cst_id, r.product) for r in near} >= {(c, str(p)) for c in range(50) for p in range(2, 7)}
     assert len(near) <= 50 * (5 + 2)
+
+
+def test_totals_read_the_sales_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def day(i):
+        seen.add(1)
+        return dt.date(2020 + i % 3, 1 + i % 12, 1)
+
+    star = spark.range(40).select(
+        F.udf(day, "date")("id").alias("order_date"), F.lit("a").alias("category"), F.lit(None).cast("string").alias("subcategory"), F.lit("x").alias("country"),
+        F.col("id").cast("string").alias("order_number"), (F.col("id") % 4).alias("customer_key"), F.lit(2).alias("quantity"), F.lit(1.5).alias("sales_amount"),
+    )
+    total = next(r for r in cube.sales_totals(star).collect() if (r.time_level, r.product_level, r.customer_level) == ("all", "all", "all"))
+    assert (total.lines, total.orders, total.customers, total.units, total.revenue) == (40, 40, 4, 80, 60.0)
+    assert seen.value == 40
