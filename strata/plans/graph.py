@@ -9,20 +9,24 @@ basket, which explodes for large orders.  The iteration never needs them:
     and  W(b) = sum over baskets B holding b of (|B| - 1)
 
 so each step is a sum per basket and a sum per product over the
-(basket, product) rows.  Those rows are hash-partitioned by basket once and
-checkpointed, so the per-basket sum and its join back need no shuffle; the
-per-product sum combines map-side.  Ranks are one row per product, broadcast
-into the step only under the checked size bound, and checkpointed each step
-so the plan does not grow with the iterations.  Products whose every basket
-holds only them have no edges; their rank mass D is spread evenly.
+(basket, product) rows.  Those rows are partitioned and sorted by basket once
+and checkpointed, so the per-basket sum needs no shuffle and no sort; the
+per-product sum combines map-side.  Baskets of one product link nothing and
+are left out of the steps.
+
+Products without edges all have the same score, which follows directly.  For
+the others, r(b) / W(b) solves a symmetric system, because w(a, b) = w(b, a).
+Conjugate gradients solve it in far fewer steps than repeating the formula.
+The vectors have one row per product, are broadcast into a step only under
+the size bound, and are checkpointed each step so the plan does not grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import sized
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS
 from strata.plans import silver
 from strata.plans.analytics import basket_items
 from strata.session import checkpoint_dir, shuffle_partitions
@@ -40,54 +44,50 @@ def product_rank(
 ) -> DataFrame:
     """PageRank score per product of the co-purchase graph; scores sum to 1.
 
-    Iterates until the summed absolute change of the scores falls below
-    ``tolerance``; raises an error if they don't within ``max_iterations``.
+    Iterates until both sides of the scores' equations differ by less than
+    ``tolerance`` in all; raises an error if they don't within ``max_iterations``.
     """
     spark = silver_sales.sparkSession
     checkpoint_dir(spark)
-    items = basket_items(silver_sales)
-    sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("_size"))
+    basket = Window.partitionBy("order").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     items = (
-        items.join(sizes, "order")
+        basket_items(silver_sales)
         .repartition(shuffle_partitions(spark), "order")
+        .withColumn("_size", F.count(F.lit(1)).over(basket))
         .checkpoint(eager=True)
     )
     degree = items.groupBy("product").agg(
-        F.sum(F.col("_size") - 1).alias("_w"), F.count(F.lit(1)).alias("_k")
+        F.sum(F.col("_size") - 1).alias("_w"), F.count_if(F.col("_size") > 1).alias("_k")
     ).checkpoint(eager=True)
-    n = degree.count()
+    n, alone = degree.agg(F.count(F.lit(1)), F.count_if(F.col("_w") == 0)).first()
     if n == 0:
         return spark.createDataFrame([], "product_number string, score double")
-    ranks = degree.select("product", "_w", "_k", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
-    base = (1.0 - damping) / n
+    base = (1.0 - damping) / (n - damping * alone)
+    unlinked = degree.where(F.col("_w") == 0).select(F.col("product").alias("product_number"), F.lit(base).alias("score"))
+    if n == alone:
+        return unlinked
+    shared = items.where(F.col("_size") > 1).select("order", "product")
+    # v = r / W so far, what its equation still lacks, and the direction of the next step
+    state = degree.where(F.col("_w") > 0).select(
+        "product", "_w", "_k", F.lit(0.0).alias("_v"), F.lit(base).alias("_lack"), (F.lit(base) / F.col("_w")).alias("_to")
+    )
+    weight = state.agg(F.sum(F.col("_lack") * F.col("_to"))).first()[0]
     for _ in range(max_iterations):
-        share = sized(ranks.select("product", F.when(F.col("_w") > 0, F.col("r") / F.col("_w")).otherwise(F.lit(0.0)).alias("_v")))
-        per_item = items.select("order", "product").join(share, "product")
-        per_basket = per_item.groupBy("order").agg(F.sum("_v").alias("_s"))
-        incoming = per_item.join(per_basket, "order").groupBy("product").agg(F.sum("_s").alias("_in"))
-        dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-        step = ranks.join(incoming, "product", "left").select(
-            "product",
-            "_w",
-            "_k",
-            F.col("r").alias("_old"),
-            (
-                F.lit(base)
-                + F.lit(damping)
-                * (
-                    F.coalesce(F.col("_in"), F.lit(0.0))
-                    - F.when(F.col("_w") > 0, F.col("_k") * F.col("r") / F.col("_w")).otherwise(F.lit(0.0))
-                    + F.lit(dangling / n)
-                )
-            ).alias("r"),
-        ).checkpoint(eager=True)
-        change = step.agg(F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0]
-        ranks = step.drop("_old")
-        if change < tolerance:
+        to = state.select("product", "_to")
+        per_item = shared.join(F.broadcast(to) if n <= DEFAULT_BROADCAST_ROWS else to, "product")
+        incoming = per_item.select("product", F.sum("_to").over(basket).alias("_s")).groupBy("product").agg(F.sum("_s").alias("_in"))
+        gain = F.col("_w") * F.col("_to") - F.lit(damping) * (F.col("_in") - F.col("_k") * F.col("_to"))
+        step = state.join(incoming, "product").withColumn("_gain", gain).drop("_in").checkpoint(eager=True)
+        length = weight / step.agg(F.sum(F.col("_to") * F.col("_gain"))).first()[0]
+        state = step.withColumn("_v", F.col("_v") + F.lit(length) * F.col("_to")).withColumn("_lack", F.col("_lack") - F.lit(length) * F.col("_gain")).drop("_gain")
+        lack, left = state.agg(F.sum(F.abs("_lack")), F.sum(F.col("_lack") * F.col("_lack") / F.col("_w"))).first()
+        if lack < tolerance:
             break
+        state = state.withColumn("_to", F.col("_lack") / F.col("_w") + F.lit(left / weight) * F.col("_to"))
+        weight = left
     else:
-        raise RuntimeError(f"scores still change by {change} after {max_iterations} iterations")
-    return ranks.select(F.col("product").alias("product_number"), F.col("r").alias("score"))
+        raise RuntimeError(f"scores still lack {lack} after {max_iterations} iterations")
+    return state.select(F.col("product").alias("product_number"), (F.col("_v") * F.col("_w")).alias("score")).unionByName(unlinked)
 
 
 def copurchase_product_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,3 +33,16 @@ def test_totals_read_the_sales_once(spark):
     total = next(r for r in cube.sales_totals(star).collect() if (r.time_level, r.product_level, r.customer_level) == ("all", "all", "all"))
     assert (total.lines, total.orders, total.customers, total.units, total.revenue) == (40, 40, 4, 80, 60.0)
     assert seen.value == 40
+
+
+def test_scores_of_a_chain_of_products_need_few_steps(spark):
+    """Each basket holds two neighbours; one product is only sold alone."""
+    n = 12
+    rows = [(str(b), f"P{b + i:02}") for b in range(n - 1) for i in (0, 1)] + [("alone", "P99")]
+    sales = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    got = {r.product_number: r.score for r in graph.product_rank(sales, max_iterations=15).collect()}
+    links = np.diag(np.ones(n - 1), 1) + np.diag(np.ones(n - 1), -1)
+    links = np.pad(links / links.sum(0), (0, 1))
+    links[:, n] = 1 / (n + 1)
+    expected = np.linalg.solve(np.eye(n + 1) - 0.85 * links, np.full(n + 1, 0.15 / (n + 1)))
+    assert np.allclose([got[p] for p in sorted(got)], expected, atol=1e-11)
