@@ -301,6 +301,7 @@ def lead_times(silver_sales: DataFrame) -> DataFrame:
 
 
 def rollup_orders(silver_sales: DataFrame) -> DataFrame:
+    """One row per order. Dates are compared by their extremes: a second distinct count would multiply all lines."""
     g = silver_sales.groupBy(F.trim("sls_ord_num").alias("order_number")).agg(
         lines().alias("lines"),
         units("sls_quantity").alias("units"),
@@ -308,9 +309,10 @@ def rollup_orders(silver_sales: DataFrame) -> DataFrame:
         F.min("sls_order_dt").alias("order_date"),
         F.max("sls_ship_dt").alias("ship_date"),
         F.countDistinct(F.trim("sls_cust_id")).alias("customer_ids"),
-        F.countDistinct("sls_order_dt").alias("_dates"),
+        F.max("sls_order_dt").alias("_last"),
     )
-    return g.withColumn("consistent", (F.col("customer_ids") <= 1) & (F.col("_dates") <= 1)).drop("_dates")
+    one_date = F.coalesce(F.col("order_date") == F.col("_last"), F.lit(True))
+    return g.withColumn("consistent", (F.col("customer_ids") <= 1) & one_date).drop("_last")
 
 
 def cost_changes(raw_products: DataFrame) -> DataFrame:

@@ -46,3 +46,7 @@ def test_scores_of_a_chain_of_products_need_few_steps(spark):
     links[:, n] = 1 / (n + 1)
     expected = np.linalg.solve(np.eye(n + 1) - 0.85 * links, np.full(n + 1, 0.15 / (n + 1)))
     assert np.allclose([got[p] for p in sorted(got)], expected, atol=1e-11)
+
+
+def test_order_rollup_does_not_multiply_lines(spark, small):
+    assert "Expand" not in analytics.order_rollup(spark, small)._jdf.queryExecution().executedPlan().toString()
