@@ -31,6 +31,8 @@ from strata.llm.words import FOLD, Words, blocks, buffers, find_words, mix, span
 
 #: Words that the dictionary holds at most, and the bytes that such a word has at most.
 DICTIONARY, WORD_BYTES = 1 << 20, 32
+#: Words whose counts a task holds before it sends them.
+HELD_WORDS = 1 << 17
 #: Cells of the filter of frequent words. With more words per cell, more phrases are counted as text.
 FILTER = 1 << 24
 #: Phrase occurrences counted in one shard, and those that a task holds before it sends its filters.
@@ -126,7 +128,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                     found[h][3] += n
                 else:
                     found[h] = [langs[k], _text(data, words, i), h, n]
-            if len(found) > DICTIONARY:
+            if len(found) > HELD_WORDS:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, x)) for x in found.values()], schema)
                 found = {}
         yield pa.RecordBatch.from_pylist([dict(zip(names, x)) for x in found.values()], schema)
