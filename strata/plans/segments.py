@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold, silver
 from strata.plans.analytics import rfm_base
 from strata.operators.joins import ensure_adaptive
+from strata.session import checkpoint_dir
 
 DEFAULT_K = 5
 FEATURES = ("f_recency", "f_frequency", "f_spend")
@@ -63,6 +64,9 @@ def _assign(features: DataFrame, centers: list[list[float]]) -> DataFrame:
 
 
 def kmeans_segments(rfm: DataFrame, k: int = DEFAULT_K, seed: int = SEED) -> DataFrame:
+    """Segment and distance to its centroid for each customer; ``rfm`` is computed once."""
+    checkpoint_dir(rfm.sparkSession)
+    rfm = rfm.cache()
     features = standardised_features(rfm).cache()
     try:
         n = features.count()
@@ -99,9 +103,12 @@ def kmeans_segments(rfm: DataFrame, k: int = DEFAULT_K, seed: int = SEED) -> Dat
         order = sorted(range(k), key=lambda i: (centers[i][2], i))
         renumber = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
         final = _assign(features, centers)
-        return final.select("customer_key", renumber[F.col("segment")].cast("int").alias("segment"), "distance")
+        named = final.select("customer_key", renumber[F.col("segment")].cast("int").alias("segment"), "distance")
+        # Kept beyond the cache: a later read would compute the order lines again.
+        return named.checkpoint(eager=True)
     finally:
         features.unpersist()
+        rfm.unpersist()
 
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = DEFAULT_K, as_of: dt.date = silver.DEFAULT_AS_OF) -> DataFrame:

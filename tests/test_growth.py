@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, cube, graph, recommendations
+from strata.plans import analytics, cube, graph, recommendations, segments
 
 
 def test_offers_need_only_the_first_part_of_a_long_list(spark):
@@ -50,3 +50,18 @@ def test_scores_of_a_chain_of_products_need_few_steps(spark):
 
 def test_order_rollup_does_not_multiply_lines(spark, small):
     assert "Expand" not in analytics.order_rollup(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_segments_compute_the_customers_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def days(i):
+        seen.add(1)
+        return i * i
+
+    rfm = spark.range(30).select(
+        F.col("id").alias("customer_key"), F.udf(days, "int")("id").alias("recency_days"), (F.col("id") % 7 + 1).alias("frequency"), (F.col("id") * 1.5).alias("monetary")
+    )
+    got = segments.kmeans_segments(rfm, 3).collect()
+    assert {r.customer_key for r in got} == set(range(30)) and {r.segment for r in got} == {0, 1, 2}
+    assert seen.value == 30
