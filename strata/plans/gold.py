@@ -230,8 +230,9 @@ def star_from_raw(
     keep: Sequence[str] = (),
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> Star:
-    ensure_adaptive(spark)
-    return build_star(silver.cleanse_all(read_all_raw(spark, source_dir), as_of), version, keep, dimensions)
+    raw = read_all_raw(spark, source_dir)
+    ensure_adaptive(spark, raw["crm_sales_details"].count())
+    return build_star(silver.cleanse_all(raw, as_of), version, keep, dimensions)
 
 
 # Jobs over a folder of raw tables.

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from strata.operators import joins
 from strata.plans import analytics, cube, graph, recommendations, segments
 
 
@@ -65,3 +66,15 @@ def test_segments_compute_the_customers_once(spark):
     got = segments.kmeans_segments(rfm, 3).collect()
     assert {r.customer_key for r in got} == set(range(30)) and {r.segment for r in got} == {0, 1, 2}
     assert seen.value == 30
+
+
+def test_shuffles_get_more_partitions_with_more_rows(spark):
+    name = joins.INITIAL_PARTITIONS
+    before = spark.conf.get(name, None)
+    try:
+        joins.ensure_adaptive(spark, 50_000_000)
+        assert int(spark.conf.get(name)) == 100
+        joins.ensure_adaptive(spark, 300_000_000)
+        assert int(spark.conf.get(name)) == 600
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
