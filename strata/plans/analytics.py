@@ -77,15 +77,19 @@ def by_country_year(star: gold.Star) -> DataFrame:
 
 
 def lifetime_value(star: gold.Star) -> DataFrame:
-    s = star.joined([], ["customer_id"]).where(F.col("customer_key").isNotNull())
-    g = s.groupBy("customer_key", "customer_id").agg(
+    """Orders and revenue per customer; the dimension is joined to the totals, not to every order line."""
+    totals = star.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         orders().alias("orders"),
         lines().alias("lines"),
         revenue().alias("revenue"),
     )
-    return g.withColumn("avg_order_value", F.try_divide(F.col("revenue"), F.col("orders")))
+    g = totals.join(star.dim_customers.select("customer_key", "customer_id"), "customer_key", "left")
+    return g.select(
+        "customer_key", "customer_id", "first_order", "last_order", "orders", "lines", "revenue",
+        F.try_divide(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
+    )
 
 
 def top_products(star: gold.Star, k: int = DEFAULT_TOP_K) -> DataFrame:

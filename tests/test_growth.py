@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from strata.operators import joins
-from strata.plans import analytics, cube, graph, recommendations, segments
+from strata.plans import analytics, cube, gold, graph, recommendations, segments
 
 
 def test_offers_need_only_the_first_part_of_a_long_list(spark):
@@ -68,6 +68,21 @@ def test_segments_compute_the_customers_once(spark):
     assert seen.value == 30
 
 
+def test_lifetime_value_joins_customers_to_their_totals(spark):
+    """Order lines meet no dimension: only one row per customer does."""
+    lines = spark.createDataFrame(
+        [(k % 2 + 1, str(k // 4), dt.date(2024, 1, 1 + k), 2.0) for k in range(20)] + [(None, "x", None, 9.0)],
+        "customer_key long, order_number string, order_date date, sales_amount double",
+    )
+    people = spark.createDataFrame([(1, 11), (2, 12), (3, 13)], "customer_key long, customer_id long")
+    value = analytics.lifetime_value(gold.Star(people, None, lines))
+    assert {tuple(r) for r in value.collect()} == {
+        (1, 11, dt.date(2024, 1, 1), dt.date(2024, 1, 19), 5, 10, 20.0, 4.0), (2, 12, dt.date(2024, 1, 2), dt.date(2024, 1, 20), 5, 10, 20.0, 4.0)
+    }
+    plan = value._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_shuffles_get_more_partitions_with_more_rows(spark):
     name = joins.INITIAL_PARTITIONS
     before = spark.conf.get(name, None)
