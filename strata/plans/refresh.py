@@ -159,7 +159,7 @@ def refresh_tables(
     store: TableStore, raw: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime
 ) -> list[TableResult]:
     """Silver load, then the star built from it; failures are reported and keep the previous tables."""
-    ensure_adaptive(store.spark)
+    ensure_adaptive(store.spark, raw["crm_sales_details"].count())
     ensure_namespaces(store.spark)
     run = f"refresh {uuid.uuid4().hex[:12]}"
     results = load_silver(store, raw, as_of, loaded_at, run)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from strata.operators import joins
 from strata.plans import analytics, members, recommendations, refresh, silver, warehouse
 from strata.plans.incremental import pending_files
 from strata.schemas import FEEDS, RAW_TABLES
@@ -155,3 +156,16 @@ def test_offers_leave_out_what_a_customer_has(spark):
     products = spark.createDataFrame([("X",), ("Y",)], "prd_key string")
     got = [tuple(r) for r in recommendations.recommend(sales, customers, products, min_orders=1).collect()]
     assert got == [(2, 1, "Y", 2 / 3)]
+
+
+def test_a_refresh_deals_its_shuffles_by_the_sales(spark, small, monkeypatch):
+    name = joins.INITIAL_PARTITIONS
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(joins, "ROWS_PER_PARTITION", 50)
+    spark.conf.set(name, "8")
+    try:
+        raw = read_all_raw(spark, small)
+        refresh.refresh_warehouse(fresh_store(spark), raw, AS_OF, LOADED)
+        assert int(spark.conf.get(name)) == -(-raw["crm_sales_details"].count() // 50)
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
