@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.sketch import cells, key_filter
-from strata.llm.storage import stored
+from strata.llm.storage import stored, stored_by
 from strata.llm.words import FOLD, SPACED, blocks, buffers, find_words, mix
 
 #: Cells of the filter that tells which documents' sets are wanted.
 FILTER = 1 << 23
+ID_SHIFT = 41
 #: Rows and n-grams that one task multiplies at once.
 BLOCK_ROWS, BLOCK_GRAMS = 1024, 1 << 20
 #: Columns of the incidence matrix multiplied at a time.
@@ -68,27 +69,29 @@ def lists(sets: list[np.ndarray]) -> pa.ListArray:
 
 
 def _full_sets(texts: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
-    """The whole sets of the wanted (key, id) rows. A filter of fixed size keeps most others from being sent."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(key_filter(wanted.select("key"), FILTER)))
+    """The whole sets of the wanted (key, id) rows, one for each key.
+
+    A filter of fixed size keeps most others from being sent, further documents of the same set included.
+    """
+    # keys are hashes; the id's lowest bits are mixed into the highest ones, which choose the cell
+    holder = F.col("key").bitwiseXOR(F.shiftleft(F.coalesce("id", F.lit(0).cast("long")), ID_SHIFT))
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(key_filter(wanted.select(holder), FILTER)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = buffers(batch.column(1))
-            rows, keys, found = [], [], []
+            ids = batch.column(0).fill_null(0).to_numpy() << ID_SHIFT
+            keys, found = [], []
             for row, grams in enumerate(shingle_sets(data, offsets, width)):
                 key = set_key(grams)
-                cell = int(cells(np.array([key], np.int64).view(np.uint64), FILTER)[0])
+                cell = int(cells(np.array([key ^ int(ids[row])], np.int64).view(np.uint64), FILTER)[0])
                 if len(grams) and shared.value[cell >> 3] >> (7 - (cell & 7)) & 1:
-                    rows.append(row)
                     keys.append(key)
                     found.append(grams)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()), lists(found)], ["id", "key", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), lists(found)], ["key", "grams"])
 
-    sets = texts.mapInArrow(run, "id long, key long, grams array<long>")
-    named = wanted.select(F.col("key").alias("wanted_key"), F.col("id").alias("wanted_id"))
-    # a text found only in rows without id is wanted by a null id
-    same = (F.col("key") == F.col("wanted_key")) & F.col("id").eqNullSafe(F.col("wanted_id"))
-    return sets.join(named, same).dropDuplicates(["key"]).select("key", "grams")
+    sets = texts.mapInArrow(run, "key long, grams array<long>")
+    return sets.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
 def linked_rows(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +198,7 @@ def connect_groups(texts: DataFrame, members: DataFrame, classes: DataFrame, wid
     most = F.max_by(F.struct("head", "grade"), F.struct("grams", "grade", "head"))
     groups = members.groupBy("key").agg(most.alias("nearest"), F.collect_list(F.struct("head", "grade")).alias("groups"))
     rows = stored(groups.join(classes.select("key", "n", F.col("least").alias("id")), "key"))
-    sets = stored(_full_sets(texts, width, rows.select("key", "id")))
+    sets = stored_by(_full_sets(texts, width, rows.select("key", "id")), "key")
 
     nearest = rows.select("nearest.head", "nearest.grade", "key", "n").filter("key != head")
     heads = nearest.select("head", "grade", F.col("head").alias("key"), F.lit(0).cast("long").alias("n")).distinct()

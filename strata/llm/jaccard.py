@@ -8,8 +8,9 @@ works on blocks of that product and never forms pairs that cannot be similar:
 2. The n-grams of a row are put in one order for all rows, rare ones first. Two
    similar rows share an n-gram among the first few of each, as many as may differ
    at the row's size. Rows that share none are never compared.
-3. Rows of similar size that share such an n-gram meet in a group, cut into blocks
-   of bounded size. A task multiplies one block, adds up overlaps column block by
+3. Rows of similar size that share such an n-gram meet in a group. A row leaves the groups
+   with which it shares the least, as long as it still meets every similar row in another.
+   Groups are cut into blocks of bounded size. A task multiplies one block, adds up overlaps column block by
    column block, and drops pairs whose overlap is below the bound that their sizes set.
 4. A row first meets only the group with which it shares most of these n-grams. Groups
    whose rows are all connected with the group's first row by then need no comparison;
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.groups import connect_groups, lists, name_groups, set_key, shingle_sets
@@ -98,6 +99,21 @@ def _rare_grams(texts: DataFrame, width: int, percent: int, levels: np.ndarray)
     return texts.mapInArrow(run, "key long, n long, grams array<long>")
 
 
+def needed_groups(shares: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The groups (head, grade) that each row must stay in, so that every two similar rows still meet in one.
+
+    shares says how many n-grams a row has in common with a group. All groups are put in one order,
+    those that share the fewest n-grams a row first. Similar rows have a certain number of these
+    n-grams in common, so a row can leave the first groups of that order as long as it shares fewer
+    with them. A row that shares too few with all groups of its size has no similar row and leaves all.
+    """
+    closeness = shares.groupBy("head", "grade").agg(F.avg("grams").alias("closeness"))
+    so_far = F.sum("grams").over(Window.partitionBy("key", "grade").orderBy("closeness", "head").rowsBetween(Window.unboundedPreceding, 0))
+    smallest_partner = F.ceil(F.col("n") * percent / 100)
+    ranked = shares.join(closeness, ["head", "grade"]).join(sizes, "key").withColumn("so_far", so_far)
+    return ranked.filter(F.col("so_far") >= 1 + F.floor(smallest_partner * (100 - percent) / 400)).select("head", "grade", "key", "grams")
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -127,13 +143,11 @@ def near_copies(
     rare = stored(_rare_grams(texts, width, percent, levels))
     grams = rare.select("key", grade.alias("grade"), F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high").select("gram")
-    slots = stored(grams.join(common, "gram").distinct()).select("gram", "key", F.explode(F.array("grade", F.col("grade") + 1)).alias("grade"))
-    heads = slots.groupBy("gram", "grade").agg(F.min("key").alias("head"), F.max("key").alias("high")).filter("head != high").drop("high")
-    shares = slots.join(heads, ["gram", "grade"]).groupBy("head", "grade", "key").agg(F.count("*").alias("grams"))
-    # A row that shares too few of these n-grams with any others of its size has no similar row.
-    smallest_partner = F.ceil(F.col("n") * percent / 100)
-    enough = shares.groupBy("key", "grade").agg(F.sum("grams").alias("grams")).join(classes.select("key", "n"), "key")
-    enough = enough.filter(F.col("grams") >= 1 + F.floor(smallest_partner * (100 - percent) / 400)).select("key", "grade")
-    members = stored(shares.join(enough, ["key", "grade"]).select("head", "grade", "key", "grams"))
+    slots = stored(grams.join(common, "gram").distinct()).select("gram", "key", F.posexplode(F.array("grade", F.col("grade") + 1)).alias("up", "grade"))
+    # two rows that are both of the next smaller class meet in their own class already
+    heads = slots.groupBy("gram", "grade").agg(F.min("key").alias("head"), F.max("key").alias("high"), F.min("up").alias("up"))
+    heads = heads.filter("head != high AND up = 0").select("gram", "grade", "head")
+    shares = stored(slots.join(heads, ["gram", "grade"]).groupBy("head", "grade", "key").agg(F.count("*").alias("grams")))
+    members = stored(needed_groups(shares, classes.select("key", "n"), percent))
 
     return name_groups(rows, classes, connect_groups(texts, members, classes, width, percent), id_col)

@@ -6,6 +6,6 @@ executor costs a re-read, not a recomputation.
 
 from __future__ import annotations
 
-from strata.sources.tables import stored
+from strata.sources.tables import stored, stored_by
 
-__all__ = ["stored"]
+__all__ = ["stored", "stored_by"]
