@@ -9,6 +9,7 @@ tokenizer, such as <|endoftext|>, are found before that split and are never cut.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -37,11 +38,14 @@ def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if len(data) < 2:
         return np.unique(offsets[:-1])
     before, here = data[:-1], data[1:]
-    cut = LETTER[before] & ASCII_OTHER[here]
+    starts = np.zeros(len(data) + 1, bool)
+    cut = starts[1:-1]
+    np.logical_and(LETTER[before], ASCII_OTHER[here], out=cut)
     alone = VISIBLE[data[:-2]] & VISIBLE[data[2:]]
     cut[:-1] |= alone & ((data[1:-1] == 32) | (data[1:-1] == 10))
     cut[1:] |= alone & (data[1:-1] == 10)
-    return np.unique(np.concatenate([np.flatnonzero(cut) + 1, offsets[:-1]]))
+    starts[offsets[:-1]] = True
+    return np.flatnonzero(starts)
 
 
 class PartTokenizer:
@@ -69,16 +73,18 @@ class PartTokenizer:
         return start if cut.all() else np.unique(np.concatenate([start[cut], offsets[:-1]]))
 
     def _learn(self, hashes: list[int], parts: list[str]) -> None:
-        for key, found in zip(hashes, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            ids, at = found.ids, len(self.known)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            if at == len(self.start):
-                self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.start[at], self.length[at] = self.used, len(ids)
-            self.used += len(ids)
-            self.known[key] = at
+        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
+        at, used = len(self.known), self.used
+        end, self.used = at + len(found), used + len(ids)
+        while self.used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while end > len(self.start):
+            self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
+        self.ids[used : self.used] = ids
+        self.start[at:end], self.length[at:end] = used + np.cumsum(length) - length, length
+        self.known.update(zip(hashes, range(at, end), strict=True))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin; offsets start at 0."""
@@ -92,10 +98,15 @@ class PartTokenizer:
         end = np.append(start[1:], len(data))
         hashes, first, part = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        entries = list(map(self.known.get, keys))
+        new = [i for i, entry in enumerate(entries) if entry is None]
         if new:
-            self._learn([keys[i] for i in new], [data[start[k] : end[k]].tobytes().decode() for k in first[new]])
-        entry = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[part]
+            text, known = data.tobytes(), len(self.known)
+            spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
+            self._learn([keys[i] for i in new], [text[a:b].decode() for a, b in spans])
+            for entry, i in enumerate(new, known):
+                entries[i] = entry
+        entry = np.array(entries, np.int64)[part]
         length = self.length[entry]
         sums = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.repeat(self.start[entry] - sums[:-1], length) + np.arange(sums[-1])]
