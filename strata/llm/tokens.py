@@ -57,7 +57,7 @@ class PartTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.entry = np.empty(0, np.uint64), np.empty(0, np.int64)  # hashes in order, and where each part is kept
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.start, self.length = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
@@ -72,7 +72,7 @@ class PartTokenizer:
                 at = text.find(token, at + 1)
         return start if cut.all() else np.unique(np.concatenate([start[cut], offsets[:-1]]))
 
-    def _learn(self, hashes: list[int], parts: list[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
         found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         length = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
@@ -84,7 +84,6 @@ class PartTokenizer:
             self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
         self.ids[used : self.used] = ids
         self.start[at:end], self.length[at:end] = used + np.cumsum(length) - length, length
-        self.known.update(zip(hashes, range(at, end), strict=True))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin; offsets start at 0."""
@@ -97,16 +96,18 @@ class PartTokenizer:
         start = start[start < len(data)]
         end = np.append(start[1:], len(data))
         hashes, first, part = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        entries = list(map(self.known.get, keys))
-        new = [i for i, entry in enumerate(entries) if entry is None]
-        if new:
-            text, known = data.tobytes(), len(self.known)
+        place = np.searchsorted(self.known, hashes)
+        held = place < len(self.known)
+        held[held] = self.known[place[held]] == hashes[held]
+        new = np.flatnonzero(~held)
+        if len(new):
+            text = data.tobytes()
             spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
-            self._learn([keys[i] for i in new], [text[a:b].decode() for a, b in spans])
-            for entry, i in enumerate(new, known):
-                entries[i] = entry
-        entry = np.array(entries, np.int64)[part]
+            self._learn([text[a:b].decode() for a, b in spans])
+            self.entry = np.insert(self.entry, place[new], np.arange(len(new)) + len(self.known))
+            self.known = np.insert(self.known, place[new], hashes[new])
+            place = np.searchsorted(self.known, hashes)
+        entry = self.entry[place][part]
         length = self.length[entry]
         sums = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.repeat(self.start[entry] - sums[:-1], length) + np.arange(sums[-1])]
