@@ -96,7 +96,8 @@ def parse_compact_date(c: str | Column) -> Column:
     range test: 18991231 and 20500101 both parse.
     """
     s = col_(c).cast("string")
-    return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
+    # a cast of yyyy-MM-dd is much faster than parsing by a pattern
+    return F.when(F.length(s) == 8, F.concat_ws("-", s.substr(1, 4), s.substr(5, 2), s.substr(7, 2)).try_cast("date"))
 
 
 def null_after(c: str | Column, as_of: dt.date) -> Column:

@@ -27,12 +27,12 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.intervals import next_in_group
 from strata.operators.joins import sized
 from strata.plans import silver
-from strata.plans.bronze import first_deliveries, lines_of, quarantine, sql_first_delivery_rows
+from strata.plans.bronze import QUARANTINE_COLUMNS, first_deliveries, lines_of, sql_first_delivery_rows
 from strata.plans.sqlref import with_ctes
 from strata.schemas import CRM_CUST_INFO, CRM_PRD_INFO, SILVER_SALES_DETAILS, column_names
 from strata.sources import feeds as fl
 from strata.sources.store import TableStore, run_root
-from strata.sources.tables import read_feed_lines, read_raw
+from strata.sources.tables import read_feed_lines, read_raw, stored
 
 CUSTOMER_COLUMNS = column_names(CRM_CUST_INFO)
 PRODUCT_COLUMNS = column_names(CRM_PRD_INFO)
@@ -43,32 +43,40 @@ SOURCE_BASE = 0
 SOURCE_DELIVERY = 1
 
 
-def delivered_lines(lines: DataFrame, feed: str, files: DataFrame | None = None) -> DataFrame:
-    """Lines of a feed, each file taken from its first delivery.
-
-    ``files`` optionally restricts the files (a frame with ``file_name``).
-    """
-    firsts = first_deliveries(lines).where(F.col("feed") == F.lit(feed))
-    if files is not None:
-        firsts = firsts.join(files.select("file_name"), "file_name", "left_semi")
-    return lines_of(lines, firsts)
+def delivered_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Lines of a feed, each file taken from its first delivery."""
+    return lines_of(lines, first_deliveries(lines).where(F.col("feed") == F.lit(feed)))
 
 
-def delivered_rows(lines: DataFrame, feed: str, files: DataFrame | None = None) -> DataFrame:
-    """Accepted ones of the delivered lines, typed, with ``file_name``, ``file_date`` and ``line_no``."""
-    bound = fl.bind(delivered_lines(lines, feed, files), feed, keep=("file_name", "file_date", "line_no"))
-    return bound.where(F.col("reason").isNull()).drop("reason")
+def _pending(arrived: DataFrame, feed: str, applied: set[str]) -> list[str]:
+    rows = arrived.where(F.col("feed") == F.lit(feed)).select("file_name", "file_date").collect()
+    return [r.file_name for r in sorted(rows, key=lambda r: (str(r.file_date or ""), r.file_name)) if r.file_name not in applied]
 
 
 def pending_files(lines: DataFrame, feed: str, applied: set[str]) -> list[str]:
     """Files of a feed not yet applied, oldest file date first, names without a possible date before them."""
-    files = first_deliveries(lines).where(F.col("feed") == F.lit(feed)).select("file_name", "file_date")
-    rows = files.collect()
-    return [r.file_name for r in sorted(rows, key=lambda r: (str(r.file_date or ""), r.file_name)) if r.file_name not in applied]
+    return _pending(first_deliveries(lines), feed, applied)
+
 
+def bind_new_files(store: TableStore, lines: DataFrame, feed: str, table: str, files: list[str] | None = None) -> tuple[list[str], DataFrame, DataFrame] | None:
+    """Bind the lines of a feed's files that a stored table has not taken yet; None when there are none.
 
-def _files_frame(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame([(n,) for n in names], "file_name string")
+    ``files`` limits the choice to those files.  Returns the files, their
+    accepted rows, typed, with ``file_name``, ``file_date`` and ``line_no``,
+    and their rejected lines.  Lines are parsed once and kept, because a
+    merge reads them several times.
+    """
+    applied = store.loaded_sources("silver", table)
+    arrived = stored(first_deliveries(lines))
+    todo = [f for f in (files if files is not None else _pending(arrived, feed, applied)) if f not in applied]
+    if not todo:
+        return None
+    names = lines.sparkSession.createDataFrame([(n,) for n in todo], "file_name string")
+    chosen = arrived.where(F.col("feed") == F.lit(feed)).join(names, "file_name", "left_semi")
+    bound = fl.bind(lines_of(lines, chosen), feed, keep=("file_name", "file_date", "line_no", "received_at", "line"))
+    rejected = F.col("reason").isNotNull()
+    bound = stored(bound.withColumn("line", F.when(rejected, F.col("line"))))
+    return todo, bound.where(~rejected).drop("received_at", "line", "reason"), bound.where(rejected).select(*QUARANTINE_COLUMNS)
 
 
 def merge_files(
@@ -87,16 +95,14 @@ def merge_files(
     ``files`` limits the merge to those files.  Accepted lines are merged and
     rejected ones quarantined in the same commit, which also records the files.
     """
-    applied = store.loaded_sources("silver", table)
-    todo = [f for f in (files if files is not None else pending_files(lines, feed, applied)) if f not in applied]
-    if todo:
-        chosen = delivered_lines(lines, feed, _files_frame(lines.sparkSession, todo))
-        bound = fl.bind(chosen, feed, keep=("file_name", "file_date", "line_no"))
-        accepted = prepare(bound.where(F.col("reason").isNull()).drop("reason"))
-        store.commit([
-            store.stage_merge(accepted, "silver", table, key, combine, schema, tuple(todo)),
-            store.stage(quarantine(chosen), "quarantine", table, "append", tuple(todo)),
-        ], f"{feed} files merged")
+    new = bind_new_files(store, lines, feed, table, files)
+    if new is None:
+        return []
+    todo, accepted, rejected = new
+    store.commit([
+        store.stage_merge(prepare(accepted), "silver", table, key, combine, schema, tuple(todo)),
+        store.stage(rejected, "quarantine", table, "append", tuple(todo)),
+    ], f"{feed} files merged")
     return todo
 
 
@@ -108,26 +114,16 @@ def seed(store: TableStore, rows: DataFrame, table: str, key: Column, combine: C
 
 # Sales: append each file once.
 
-def sales_batch(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Cleansed order lines of the given sales files, keyed by file and line."""
-    rows = delivered_rows(lines, "sales_details", files)
-    return silver.clean_sales(rows, keep=("file_name", "line_no")).select("file_name", "line_no", *SALES_COLUMNS)
-
-
 def append_sales(store: TableStore, lines: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Append not-yet-loaded sales files to the stored table; return the whole table.
 
     ``files`` limits the load to those files.  Rejected lines go to the
     quarantine, with their text and reason, in the same commit.
     """
-    applied = store.loaded_sources("silver", "sales_incremental")
-    todo = [f for f in (files if files is not None else pending_files(lines, "sales_details", applied)) if f not in applied]
-    if todo:
-        chosen = _files_frame(lines.sparkSession, todo)
-        tables = {
-            "silver": sales_batch(lines, chosen),
-            "quarantine": quarantine(delivered_lines(lines, "sales_details", chosen)),
-        }
+    new = bind_new_files(store, lines, "sales_details", "sales_incremental", files)
+    if new is not None:
+        todo, accepted, rejected = new
+        tables = {"silver": silver.clean_sales(accepted, keep=("file_name", "line_no")), "quarantine": rejected}
         staged = [store.stage(df, layer, "sales_incremental", "append", tuple(todo)) for layer, df in tables.items()]
         store.commit(staged, "sales files")
     return store.read("silver", "sales_incremental", SALES_INCREMENTAL_SCHEMA)
@@ -230,7 +226,7 @@ def merge_products(store: TableStore, base: DataFrame, lines: DataFrame, files:
 def newest_customer_delivery(lines: DataFrame) -> DataFrame:
     """Cleansed customers of the cust_info files with the greatest file date (latest arrival)."""
     parts = fl.with_file_parts(lines.select("file_name", "received_at")).where(F.col("feed") == F.lit("cust_info"))
-    deliveries = parts.groupBy("file_name", "file_date").agg(F.max("received_at").alias("received_at"))
+    deliveries = parts.groupBy("feed", "file_name", "file_date").agg(F.max("received_at").alias("received_at"))
     newest = deliveries.groupBy().agg(F.max("file_date").alias("file_date"))
     chosen = deliveries.join(sized(newest), "file_date", "left_semi")
     rows = fl.bind(lines_of(lines, chosen), "cust_info")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.keys import norm_key
+from strata.operators.joins import ensure_adaptive
 from strata.plans import gold, silver
 from strata.plans.bronze import DEFAULT_MAX_ERRORS, load_bronze, sql_first_delivery_rows
 from strata.plans.incremental import (
@@ -103,7 +104,7 @@ def merge_erp(store: TableStore, feed: str, base: DataFrame, lines: DataFrame, c
         return clean(rows.withColumn("_file_date", date)).withColumn("_delivered", F.lit(delivered)).select(*schema.names)
 
     combine = _newest_files(key)
-    seed(store, prepare(base, False), name, norm_key(key), combine, schema)
+    seed(store, prepare(base, False), name, norm_key(key), lambda stored, rows: rows, schema)
     merge_files(store, lines, feed, name, norm_key(key), prepare, combine, schema, files)
     return store.read("silver", name, schema).select(*columns)
 
@@ -112,19 +113,30 @@ def merge_deliveries(store: TableStore, raw: dict[str, DataFrame], lines: DataFr
     """Merge delivered files of all six feeds into the stored tables; return the cleansed tables.
 
     The first run fills the stored tables from ``raw``.  ``files`` limits the
-    merge to those files.
+    merge to those files.  The feeds are merged side by side; each commits on
+    its own, so when one fails the others are merged and not read again.
     """
-    if not store.exists("silver", "sales_history"):
-        store.write(silver.clean_sales(raw["crm_sales_details"]), "silver", "sales_history", "sales seeded", schema=SILVER_SALES_DETAILS)
-    sales = store.read("silver", "sales_history").unionByName(append_sales(store, lines, _of(files, "sales_details")).select(*SALES_COLUMNS))
-    return {
-        "crm_cust_info": upsert_customers(store, raw["crm_cust_info"], lines, _of(files, "cust_info")),
-        "crm_prd_info": merge_products(store, raw["crm_prd_info"], lines, _of(files, "prd_info")),
+
+    def sales() -> DataFrame:
+        if not store.exists("silver", "sales_history"):
+            store.write(silver.clean_sales(raw["crm_sales_details"]), "silver", "sales_history", "sales seeded", schema=SILVER_SALES_DETAILS)
+        return store.read("silver", "sales_history").unionByName(append_sales(store, lines, _of(files, "sales_details")).select(*SALES_COLUMNS))
+
+    def erp(feed: str, clean: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+        return merge_erp(store, feed, raw[FEEDS[feed]], lines, clean, key, _of(files, feed))
+
+    merged = run_concurrently({
+        "crm_cust_info": lambda: upsert_customers(store, raw["crm_cust_info"], lines, _of(files, "cust_info")),
+        "crm_prd_info": lambda: merge_products(store, raw["crm_prd_info"], lines, _of(files, "prd_info")),
         "crm_sales_details": sales,
-        "erp_cust_az12": merge_erp(store, "CUST_AZ12", raw["erp_cust_az12"], lines, lambda d: silver.clean_demographics(d, as_of, ("_file_date",)), "cid", _of(files, "CUST_AZ12")),
-        "erp_loc_a101": merge_erp(store, "LOC_A101", raw["erp_loc_a101"], lines, lambda d: silver.clean_locations(d, ("_file_date",)), "cid", _of(files, "LOC_A101")),
-        "erp_px_cat_g1v2": merge_erp(store, "PX_CAT_G1V2", raw["erp_px_cat_g1v2"], lines, lambda d: silver.clean_categories(d, ("_file_date",)), "id", _of(files, "PX_CAT_G1V2")),
-    }
+        "erp_cust_az12": lambda: erp("CUST_AZ12", lambda d: silver.clean_demographics(d, as_of, ("_file_date",)), "cid"),
+        "erp_loc_a101": lambda: erp("LOC_A101", lambda d: silver.clean_locations(d, ("_file_date",)), "cid"),
+        "erp_px_cat_g1v2": lambda: erp("PX_CAT_G1V2", lambda d: silver.clean_categories(d, ("_file_date",)), "id"),
+    })
+    for outcome in merged.values():
+        if isinstance(outcome, Exception):
+            raise outcome
+    return merged
 
 
 def _of(files: list[str] | None, feed: str) -> list[str] | None:
@@ -139,6 +151,7 @@ def refresh_incrementally(
 
     A run that finds no new file merges nothing and keeps the published star.
     """
+    ensure_adaptive(store.spark, raw["crm_sales_details"].count())
     ensure_namespaces(store.spark)
     before = store.commits()
     tables = merge_deliveries(store, raw, lines, as_of, files)

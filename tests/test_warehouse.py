@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from strata.operators import joins
-from strata.plans import analytics, members, recommendations, refresh, silver, warehouse
+from strata.plans import analytics, incremental, members, recommendations, refresh, silver, warehouse
 from strata.plans.incremental import pending_files
 from strata.schemas import FEEDS, RAW_TABLES
 from strata.sources.feeds import expected_header
@@ -95,6 +95,21 @@ def test_merging_files_one_by_one_equals_all_at_once(spark):
     assert all(pending_files(lines, f, store.loaded_sources("silver", t)) == [] for f, t in (("cust_info", "customer_state"), ("LOC_A101", f"{FEEDS['LOC_A101']}_state")))
 
 
+def test_a_merge_parses_each_line_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def text(line):
+        seen.add(1)
+        return line
+
+    read = F.udf(text, "string").asNondeterministic()
+    for feed, merge in (("sales_details", incremental.append_sales), ("cust_info", lambda s, d: incremental.upsert_customers(s, empty_raw(spark)["crm_cust_info"], d))):
+        before = seen.value
+        lines = deliveries(spark, [f for f in FILES if feed in f[0]])
+        assert merge(fresh_store(spark), lines.withColumn("line", read("line"))).count() == 3
+        assert seen.value - before <= lines.count()
+
+
 def test_a_merge_leaves_other_buckets_as_they_are(spark):
     store = fresh_store(spark)
     schema = spark.range(1).schema
